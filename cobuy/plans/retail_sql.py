@@ -225,8 +225,10 @@ QUERY_SQL: dict[str, str] = {
     + """ SELECT CAST(row_number() OVER (ORDER BY num_items DESC, freq DESC, array_to_string(items, ', ')) AS INTEGER) AS rank,
       items, num_items, freq, support FROM fi""",
     "top_products": MINING_CTES + ", " + FREQUENT_ITEMSETS_CTE
-    + """ SELECT CAST(row_number() OVER (ORDER BY freq DESC, items[1]) AS INTEGER) AS rank, items[1] AS product_name, freq, support
-      FROM fi WHERE num_items = 1 QUALIFY rank <= 15""",
+    + """, singles AS (
+        SELECT CAST(row_number() OVER (ORDER BY freq DESC, items[1]) AS INTEGER) AS pos, items[1] AS product_name, freq, support
+        FROM fi WHERE num_items = 1)
+      SELECT pos AS rank, product_name, freq, support FROM singles WHERE pos <= 15""",
     "network_edges": MINING_CTES
     + " SELECT antecedent[1] AS src, consequent AS dst, lift AS weight FROM ranked_rules WHERE rank <= 20 AND len(antecedent) = 1",
     "network_nodes": MINING_CTES
@@ -263,29 +265,41 @@ QUERY_SQL: dict[str, str] = {
         (SELECT {R4.format(x='max(lift)')} FROM rules) AS max_lift,
         (SELECT count(*) FILTER (WHERE lift > 1) FROM rules) AS rules_with_lift_above_1
       FROM funnel""",
-    "approx_overview": """SELECT CAST(count(DISTINCT transaction_id) AS DOUBLE) AS est_transactions,
-      CAST(count(DISTINCT product_name) AS DOUBLE) AS est_products,
-      CAST(count(DISTINCT customer_id) AS DOUBLE) AS est_customers FROM basket_lines""",
     "checkout_recommendations": MINING_CTES
     + """, applicable AS (
-        SELECT b.transaction_id, r.rank, r.consequent, r.antecedent, r.confidence, r.lift
+        SELECT b.transaction_id, r.rank AS rule_rank, r.consequent, r.antecedent, r.confidence, r.lift
         FROM baskets b JOIN ranked_rules r
           ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent)
       ), best AS (
-        SELECT * FROM applicable QUALIFY row_number() OVER (PARTITION BY transaction_id, consequent ORDER BY rank) = 1
+        SELECT * FROM applicable
+        QUALIFY row_number() OVER (PARTITION BY transaction_id, consequent ORDER BY rule_rank) = 1
+      ), numbered AS (
+        SELECT transaction_id, CAST(row_number() OVER (PARTITION BY transaction_id ORDER BY rule_rank) AS INTEGER) AS pos,
+          consequent, antecedent, confidence, lift FROM best
       )
-      SELECT transaction_id, CAST(row_number() OVER (PARTITION BY transaction_id ORDER BY rank) AS INTEGER) AS rank,
-        consequent, antecedent, confidence, lift FROM best QUALIFY rank <= 3""",
+      SELECT transaction_id, pos AS rank, consequent, antecedent, confidence, lift FROM numbered WHERE pos <= 3""",
     "seed_recovery": MINING_CTES
-    + """, s AS (SELECT * FROM companion_seeds)
-      SELECT s.trigger_name, s.companion_name, s.probability,
-        (SELECT count(*) FROM baskets b WHERE list_contains(b.items, s.trigger_name)) AS trigger_freq,
-        (SELECT count(*) FROM baskets b WHERE list_contains(b.items, s.trigger_name) AND list_contains(b.items, s.companion_name)) AS pair_freq,
+    + """, item_freq AS (
+        SELECT u.item, count(*) AS freq FROM baskets b, unnest(b.items) AS u(item) GROUP BY u.item
+      ), pair_freq AS (
+        SELECT s.trigger_name, s.companion_name, count(b.transaction_id) AS pair_freq
+        FROM companion_seeds s LEFT JOIN baskets b
+          ON list_contains(b.items, s.trigger_name) AND list_contains(b.items, s.companion_name)
+        GROUP BY s.trigger_name, s.companion_name
+      ), joined AS (
+        SELECT s.trigger_name, s.companion_name, s.probability,
+          coalesce(t.freq, 0) AS trigger_freq, coalesce(c.freq, 0) AS companion_freq, p.pair_freq
+        FROM companion_seeds s
+        LEFT JOIN item_freq t ON t.item = s.trigger_name
+        LEFT JOIN item_freq c ON c.item = s.companion_name
+        JOIN pair_freq p ON p.trigger_name = s.trigger_name AND p.companion_name = s.companion_name
+      )
+      SELECT trigger_name, companion_name, probability, trigger_freq, pair_freq,
         CASE WHEN trigger_freq = 0 THEN NULL ELSE pair_freq / trigger_freq END AS confidence,
-        CASE WHEN (SELECT count(*) FROM baskets b WHERE list_contains(b.items, s.companion_name)) = 0 THEN NULL
-             ELSE (pair_freq / trigger_freq) / ((SELECT count(*) FROM baskets b WHERE list_contains(b.items, s.companion_name)) / (SELECT n FROM n)) END AS lift,
-        EXISTS (SELECT 1 FROM rules r WHERE r.antecedent = [s.trigger_name] AND r.consequent = s.companion_name) AS found
-      FROM s""",
+        CASE WHEN trigger_freq = 0 OR companion_freq = 0 THEN NULL
+             ELSE (pair_freq / trigger_freq) / (companion_freq / (SELECT n FROM n)) END AS lift,
+        EXISTS (SELECT 1 FROM rules r WHERE r.antecedent = [j.trigger_name] AND r.consequent = j.companion_name) AS found
+      FROM joined j""",
 }
 
 ORDER_BASKETS_CTE = """ob AS (
