@@ -68,3 +68,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return f"{root.rstrip('/')}/cobuy-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame, purpose: str) -> DataFrame:
+    """Materialise ``df`` on shared storage and continue from the saved copy.
+
+    Uses a reliable checkpoint when the session has a checkpoint folder and
+    otherwise writes Parquet under the shared scratch folder. Either way a
+    lost executor re-reads the saved rows instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
