@@ -53,6 +53,14 @@ def _memo_mine(spark: SparkSession, key: tuple, build) -> M.MinedItemsets:
     return mined
 
 
+def clear_cache() -> None:
+    """Release every memoised mining result of this process."""
+    with _MINED_LOCK:
+        while _MINED:
+            _, old = _MINED.popitem(last=False)
+            old.unpersist()
+
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -375,7 +383,9 @@ def sampled_rules(
 
     check_thresholds(min_support, min_confidence)
     sample = till_baskets(spark, data_dir).filter(hash_unit(F.lit(seed), "transaction_id") < F.lit(float(fraction)))
-    m = M.mine_itemsets(sample, min_support)
+    m = _memo_mine(
+        spark, ("sample", data_dir, float(fraction), int(seed), float(min_support)), lambda: M.mine_itemsets(sample, min_support)
+    )
     rules = ranked_rules(M.association_rules(m, min_confidence))
     return rules.withColumn("sample_fraction", F.lit(float(fraction))).withColumn(
         "sample_baskets", F.lit(m.total).cast("long")
