@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.functions.exprs import not_blank
-from cobuy.operators.clean import dedup_lines
+from cobuy.operators.clean import lines_by_transaction, survivors_of
 
 
 def baskets(
@@ -32,9 +32,20 @@ def baskets(
     )
 
 
-def baskets_from_lines(lines: DataFrame) -> DataFrame:
-    """Raw line items to baskets: cleaning and grouping in one shuffle."""
-    return baskets(dedup_lines(lines))
+def baskets_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw line items to baskets: cleaning and grouping in one shuffle.
+
+    Equal to ``baskets(dedup_lines(lines))``: each transaction's valid lines
+    are gathered once, survivors picked inside the array, and their names
+    deduplicated and sorted, with no second aggregation.
+    """
+    grouped = lines_by_transaction(lines)
+    surv = survivors_of()
+    return grouped.select(
+        "transaction_id",
+        F.array_sort(F.array_distinct(F.transform(surv, lambda x: x["product_name"]))).alias("items"),
+        *[F.array_min(F.transform(surv, lambda x, c=c: x[c])).alias(c) for c in keep],
+    ).select("transaction_id", "items", F.size("items").alias("num_items"), *keep)
 
 
 def basket_stats(clean: DataFrame) -> DataFrame:

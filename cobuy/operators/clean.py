@@ -75,26 +75,48 @@ def check_columns(lines: DataFrame, required: list[str] = REQUIRED_LINE_COLUMNS)
         raise DatasetError(f"line items lack required column(s): {', '.join(missing)}")
 
 
-def dedup_lines(lines: DataFrame) -> DataFrame:
-    """Clean line items: valid rows only, one survivor per transaction and product id.
-
-    The valid rows are hash-partitioned on ``transaction_id`` once. That layout
-    satisfies both the per-(transaction, product) survivor aggregate and any
-    later per-transaction aggregate (baskets), so cleaning plus basket building
-    costs a single shuffle. Transaction ids are unique per till visit, so the
-    key has no hot values.
-    """
+def _line_fields(lines: DataFrame) -> list[str]:
     present = [c for c in LINE_ITEM_COLUMNS if c in lines.columns]
     order = [c for c in SURVIVOR_ORDER if c in present]
     rest = [c for c in present if c not in ("transaction_id", "product_id") and c not in order]
-    survivor = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("__s")
+    return ["product_id", *order, *rest]
+
+
+def lines_by_transaction(lines: DataFrame) -> DataFrame:
+    """(transaction_id, lines): each transaction's valid rows as one sorted array.
+
+    Rows are hash-partitioned on ``transaction_id`` once and collected per
+    transaction (a till transaction holds a few dozen lines at most, and
+    blank ids were rejected, so no group is large). Sorting the array by
+    product id, then the survivor order, puts each product's survivor first.
+    """
+    fields = _line_fields(lines)
     return (
         valid_lines(lines)
-        .select(*present)
+        .select("transaction_id", *fields)
         .repartition("transaction_id")
-        .groupBy("transaction_id", "product_id")
-        .agg(survivor)
-        .select(*[F.col(f"__s.{c}").alias(c) if c not in ("transaction_id", "product_id") else F.col(c) for c in present])
+        .groupBy("transaction_id")
+        .agg(F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in fields]))).alias("lines"))
+    )
+
+
+def survivors_of(lines_col: str = "lines") -> Column:
+    """The first element of each product id's run in a sorted line array."""
+    arr = F.col(lines_col)
+    return F.filter(arr, lambda x, i: (i == 0) | (F.element_at(arr, i)["product_id"] != x["product_id"]))
+
+
+def dedup_lines(lines: DataFrame) -> DataFrame:
+    """Clean line items: valid rows only, one survivor per transaction and product id.
+
+    One shuffle on ``transaction_id``; survivors are chosen inside each
+    transaction's small sorted array, so no global sort of the lines runs.
+    The same layout serves later per-transaction work (baskets).
+    """
+    present = [c for c in LINE_ITEM_COLUMNS if c in lines.columns]
+    grouped = lines_by_transaction(lines)
+    return grouped.select("transaction_id", F.explode(survivors_of()).alias("s")).select(
+        *[F.col("transaction_id") if c == "transaction_id" else F.col(f"s.{c}").alias(c) for c in present]
     )
 
 

@@ -29,7 +29,7 @@ from cobuy.sources.lines import read_line_table
 
 def _mine_lines(lines: DataFrame, min_support: float):
     clean = C.dedup_lines(lines)
-    baskets = B.baskets(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    baskets = B.baskets_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     mined = M.mine_itemsets(baskets, min_support, persist_input=False)
     return clean, baskets, mined
 

@@ -69,7 +69,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def till_baskets(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return B.baskets(clean_lines(spark, data_dir), keep=keep)
+    return B.baskets_from_lines(T.line_items(spark, data_dir), keep=keep)
 
 
 def mined(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> M.MinedItemsets:

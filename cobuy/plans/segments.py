@@ -16,7 +16,7 @@ from cobuy.functions.exprs import rule_order
 from cobuy.functions.ranking import rank_per_group
 from cobuy.operators import clean as C
 from cobuy.operators import mining as M
-from cobuy.operators.baskets import baskets as make_baskets
+from cobuy.operators.baskets import baskets_from_lines
 from cobuy.plans import retail
 from cobuy.sources import tables as T
 
@@ -24,7 +24,7 @@ RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
 
 def _timed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return make_baskets(C.dedup_lines(T.line_items(spark, data_dir)), keep=("timestamp",))
+    return baskets_from_lines(T.line_items(spark, data_dir), keep=("timestamp",))
 
 
 def segment_rules(
@@ -125,7 +125,7 @@ def scale_profile(
     tagged = raw.filter(in_year).withColumn("months", F.explode(member))
     raw_counts = tagged.groupBy("months").agg(F.count(F.lit(1)).cast("long").alias("raw_row_count"))
     clean = C.dedup_lines(raw.filter(in_year))
-    b = make_baskets(clean, keep=("timestamp",)).withColumn("months", F.explode(member))
+    b = baskets_from_lines(raw.filter(in_year), keep=("timestamp",)).withColumn("months", F.explode(member))
     names = (
         clean.select("product_name", F.explode(member).alias("months"))
         .groupBy("months")
