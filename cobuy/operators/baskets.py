@@ -32,6 +32,10 @@ def baskets(
     )
 
 
+def _field(name: str):
+    return lambda x: x[name]
+
+
 def baskets_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw line items to baskets: cleaning and grouping in one shuffle.
 
@@ -44,7 +48,7 @@ def baskets_from_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return grouped.select(
         "transaction_id",
         F.array_sort(F.array_distinct(F.transform(surv, lambda x: x["product_name"]))).alias("items"),
-        *[F.array_min(F.transform(surv, lambda x, c=c: x[c])).alias(c) for c in keep],
+        *[F.array_min(F.transform(surv, _field(c))).alias(c) for c in keep],
     ).select("transaction_id", "items", F.size("items").alias("num_items"), *keep)
 
 

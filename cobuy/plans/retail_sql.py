@@ -329,3 +329,111 @@ QUERY_SQL["combined_channel_rules"] = (
     )
     + f" SELECT {RULE_COLS} FROM ranked_rules"
 )
+
+
+def grouped_itemset_ctes(baskets: str, group: str, min_support: str) -> str:
+    """CTEs ``gn`` (g, n, mc) and ``gitemsets`` (g, items, freq): level-wise search within each group."""
+    parts = [
+        f"""gn AS (
+  SELECT {group} AS g, count(*) AS n, CAST(ceil(CAST({min_support} AS DOUBLE) * count(*)) AS BIGINT) AS mc
+  FROM {baskets} GROUP BY {group}
+), gbi AS (
+  SELECT DISTINCT b.{group} AS g, b.transaction_id AS t, u.item FROM {baskets} b, unnest(b.items) AS u(item)
+), gf1 AS (
+  SELECT gbi.g, [item] AS items, count(*) AS freq FROM gbi JOIN gn USING (g) GROUP BY gbi.g, item, gn.mc
+  HAVING count(*) >= gn.mc
+), go1 AS (
+  SELECT bi.g, bi.t, bi.item FROM gbi bi JOIN gf1 f ON f.g = bi.g AND f.items[1] = bi.item
+)"""
+    ]
+    for k in range(2, MAX_LEVEL + 1):
+        ext = "[a.item, b.item]" if k == 2 else "list_append(a.items, b.item)"
+        cond = "b.item > a.item" if k == 2 else "b.item > a.items[-1]"
+        parts.append(
+            f"""gc{k} AS (
+  SELECT a.g, a.t, {ext} AS items FROM go{k-1} a JOIN go1 b ON a.g = b.g AND a.t = b.t AND {cond}
+), gf{k} AS (
+  SELECT c.g, c.items, count(*) AS freq FROM gc{k} c JOIN gn USING (g) GROUP BY c.g, c.items, gn.mc
+  HAVING count(*) >= gn.mc
+), go{k} AS (
+  SELECT c.g, c.t, c.items FROM gc{k} c JOIN gf{k} f ON f.g = c.g AND f.items = c.items
+)"""
+        )
+    union = " UNION ALL ".join(f"SELECT g, items, freq FROM gf{k}" for k in range(1, MAX_LEVEL + 1))
+    parts.append(f"gitemsets AS ({union})")
+    return ", ".join(parts)
+
+
+GROUPED_RULES_CTE = """grules AS (
+  SELECT x.g, list_filter(x.items, lambda z: z <> x.y) AS antecedent, x.y AS consequent,
+         x.freq / a.freq AS confidence, (x.freq / a.freq) / (c.freq / nn.n) AS lift, x.freq / nn.n AS support
+  FROM (SELECT g, items, freq, unnest(items) AS y FROM gitemsets WHERE len(items) > 1) x
+  JOIN gitemsets a ON a.g = x.g AND a.items = list_filter(x.items, lambda z: z <> x.y)
+  JOIN gitemsets c ON c.g = x.g AND c.items = [x.y]
+  JOIN gn nn ON nn.g = x.g
+  WHERE x.freq / a.freq >= CAST(0.2 AS DOUBLE)
+), granked AS (
+  SELECT g, CAST(row_number() OVER (PARTITION BY g ORDER BY lift DESC, confidence DESC,
+             array_to_string(antecedent, ', '), consequent) AS INTEGER) AS rank,
+         antecedent, consequent, confidence, lift, support
+  FROM grules
+)"""
+
+TIMED_BASKETS_CTE = """tb AS (
+  SELECT b.transaction_id, b.items, t."timestamp",
+         strftime(t."timestamp", '%Y-%m') AS month, CAST(isodow(t."timestamp") AS INTEGER) AS weekday
+  FROM baskets b JOIN (SELECT transaction_id, min("timestamp") AS "timestamp" FROM clean GROUP BY transaction_id) t
+  USING (transaction_id)
+)"""
+
+MONTH_RULES = _with(CLEAN_LINES_CTE, TIMED_BASKETS_CTE, grouped_itemset_ctes("tb", "month", "0.02"), GROUPED_RULES_CTE)
+
+QUERY_SQL["rules_by_month"] = MONTH_RULES + " SELECT g AS month, rank, antecedent, consequent, confidence, lift, support FROM granked"
+QUERY_SQL["rules_by_weekday"] = (
+    _with(CLEAN_LINES_CTE, TIMED_BASKETS_CTE, grouped_itemset_ctes("tb", "weekday", "0.01"), GROUPED_RULES_CTE)
+    + " SELECT g AS weekday, rank, antecedent, consequent, confidence, lift, support FROM granked"
+)
+QUERY_SQL["rule_drift"] = (
+    MONTH_RULES
+    + """, months AS (SELECT g AS month FROM gn), pairs AS (
+        SELECT m.month FROM months m JOIN months p
+          ON p.month = strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+      ), curr AS (SELECT g AS month, antecedent, consequent, lift FROM grules),
+      prev AS (SELECT strftime(CAST(g || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS month, antecedent, consequent, lift FROM grules)
+      SELECT coalesce(c.month, p.month) AS month, coalesce(c.antecedent, p.antecedent) AS antecedent,
+        coalesce(c.consequent, p.consequent) AS consequent,
+        CASE WHEN p.lift IS NULL THEN 'new' WHEN c.lift IS NULL THEN 'gone' ELSE 'kept' END AS status,
+        p.lift AS lift_prev, c.lift AS lift_curr, c.lift - p.lift AS lift_change
+      FROM curr c FULL OUTER JOIN prev p
+        ON c.month = p.month AND c.antecedent = p.antecedent AND c.consequent = p.consequent
+      WHERE coalesce(c.month, p.month) IN (SELECT month FROM pairs)"""
+)
+QUERY_SQL["threshold_sweep"] = (
+    _with(CLEAN_LINES_CTE, itemset_ctes("baskets", "0.005"), rule_ctes("0.1"))
+    + """, grid AS (
+        SELECT s, c FROM (VALUES (0.005), (0.01), (0.02), (0.05)) AS a(s), (VALUES (0.1), (0.2), (0.5)) AS b(c)
+      ), bounds AS (SELECT s, CAST(ceil(CAST(s AS DOUBLE) * (SELECT n FROM n)) AS BIGINT) AS b FROM (SELECT DISTINCT s FROM grid))
+      SELECT CAST(g.s AS DOUBLE) AS min_support, CAST(g.c AS DOUBLE) AS min_confidence,
+        (SELECT count(*) FROM itemsets i WHERE i.freq >= bd.b) AS num_itemsets,
+        (SELECT count(*) FROM rules r WHERE r.support * (SELECT n FROM n) >= bd.b - 0.5 AND r.confidence >= CAST(g.c AS DOUBLE)) AS num_rules
+      FROM grid g JOIN bounds bd USING (s)"""
+)
+QUERY_SQL["scale_profile"] = (
+    "WITH sizes AS (SELECT * FROM (VALUES (1), (3), (6), (12)) AS v(months)), "
+    + CLEAN_LINES_CTE.strip().replace("SELECT * FROM basket_lines\n  WHERE ", "SELECT * FROM basket_lines\n  WHERE year(\"timestamp\") = 2025 AND ", 1)
+    + """, sliced AS (
+        SELECT s.months, b.transaction_id, b.items FROM baskets b
+        JOIN (SELECT transaction_id, min("timestamp") AS ts FROM clean GROUP BY transaction_id) t USING (transaction_id)
+        JOIN sizes s ON month(t.ts) <= s.months
+      ), """
+    + grouped_itemset_ctes("sliced", "months", "0.01")
+    + ", "
+    + GROUPED_RULES_CTE
+    + """ SELECT CAST(s.months AS INTEGER) AS months,
+        (SELECT count(*) FROM basket_lines l WHERE year(l."timestamp") = 2025 AND month(l."timestamp") <= s.months) AS raw_row_count,
+        (SELECT count(*) FROM sliced x WHERE x.months = s.months) AS num_transactions,
+        (SELECT count(DISTINCT product_name) FROM clean c WHERE month(c."timestamp") <= s.months) AS num_unique_products,
+        (SELECT count(*) FROM gitemsets i WHERE i.g = s.months) AS num_frequent_itemsets,
+        (SELECT count(*) FROM grules r WHERE r.g = s.months) AS num_association_rules
+      FROM sizes s"""
+)
