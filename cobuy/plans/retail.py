@@ -321,6 +321,14 @@ def seed_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.seed_recovery(till_baskets(spark, data_dir), T.seeds(spark, data_dir), rules_table(spark, data_dir), m.total)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Frequent purchase sequences of up to three items across customers' baskets."""
+    from cobuy.operators.sequences import purchase_sequences as mine_sequences
+
+    b = till_baskets(spark, data_dir, keep=("timestamp", "customer_id"))
+    return mine_sequences(b, min_support, 3)
+
+
 # ---------------------------------------------------------------- summaries
 
 
