@@ -437,3 +437,90 @@ QUERY_SQL["scale_profile"] = (
         (SELECT count(*) FROM grules r WHERE r.g = s.months) AS num_association_rules
       FROM sizes s"""
 )
+
+INSIGHT_FEED_SQL = (
+    MINING_CTES
+    + ", "
+    + FREQUENT_ITEMSETS_CTE
+    + ", "
+    + CATEGORY_CTE
+    + f""", tc AS (
+        SELECT CAST(row_number() OVER (ORDER BY freq DESC, array_to_string(items, ', ')) AS INTEGER) AS pos, *
+        FROM fi WHERE num_items >= 2
+      ), sa AS (
+        SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, array_to_string(antecedent, ', '), consequent) AS INTEGER) AS pos, *
+        FROM rules WHERE lift > 1.0
+      ), cs AS (
+        SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, array_to_string(antecedent, ', '), consequent) AS INTEGER) AS pos, *
+        FROM rules WHERE len(antecedent) = 1 AND confidence >= 0.3 AND lift >= 1.2
+      ), cr AS (
+        SELECT CAST(row_number() OVER (ORDER BY round(avg_lift, 9) DESC, antecedent_category, consequent_category) AS INTEGER) AS pos, *
+        FROM cat_pairs
+      ), feed AS (
+        SELECT 'Frequent Combination' AS insight_type, pos AS rank, array_to_string(items, ', ') AS detail,
+               'support' AS metric, {R4.format(x='support')} AS value FROM tc WHERE pos <= 15
+        UNION ALL
+        SELECT 'Strong Association', pos, array_to_string(antecedent, ', ') || ' -> ' || consequent, 'lift',
+               {R4.format(x='lift')} FROM sa WHERE pos <= 15
+        UNION ALL
+        SELECT 'Cross-Selling Opportunity', pos, antecedent[1] || ' -> ' || consequent, 'confidence',
+               {R4.format(x='confidence')} FROM cs WHERE pos <= 15
+        UNION ALL
+        SELECT 'High Lift Pair', rank, array_to_string(antecedent, ', ') || ' -> ' || consequent, 'lift',
+               {R4.format(x='lift')} FROM ranked_rules WHERE rank <= 15
+        UNION ALL
+        SELECT 'Category-Level Relationship', pos, antecedent_category || ' -> ' || consequent_category, 'avg_lift',
+               {R4.format(x='avg_lift')} FROM cr WHERE pos <= 15
+      )"""
+)
+
+QUERY_SQL["insight_feed"] = INSIGHT_FEED_SQL + " SELECT * FROM feed"
+QUERY_SQL["insight_counts"] = INSIGHT_FEED_SQL + " SELECT insight_type, count(*) AS num_rows FROM feed GROUP BY insight_type"
+QUERY_SQL["filter_insights"] = (
+    INSIGHT_FEED_SQL + " SELECT * FROM feed WHERE insight_type IN ('Cross-Selling Opportunity', 'Strong Association')"
+)
+
+DAILY_ITEM_COUNTS_SQL = (
+    _with(CLEAN_LINES_CTE)
+    + """ SELECT CAST(b."timestamp" AS DATE) AS day, u.item AS product_name, count(*) AS num_baskets
+      FROM (SELECT ba.transaction_id, ba.items, t."timestamp" FROM baskets ba
+            JOIN (SELECT transaction_id, min("timestamp") AS "timestamp" FROM clean GROUP BY transaction_id) t
+            USING (transaction_id)) b, unnest(b.items) AS u(item)
+      GROUP BY ALL"""
+)
+
+UPSERT_BASKETS_SQL = (
+    _with(CLEAN_LINES_CTE)
+    + """ SELECT b.transaction_id, b.items, b.num_items, u.updated_on
+      FROM baskets b JOIN (SELECT transaction_id, CAST(max(received_at) AS DATE) AS updated_on FROM clean GROUP BY transaction_id) u
+      USING (transaction_id)"""
+)
+
+# Queries whose result equals another statement: saved and reloaded results,
+# whole jobs, and streams once every row has been processed.
+SAME_RESULT_AS = {
+    "analyze": "evaluation_summary",
+    "write_summary": "evaluation_summary",
+    "read_summary": "evaluation_summary",
+    "read_results": "association_rules",
+    "mine_rules_job": "association_rules",
+    "insights_job": "insight_feed",
+    "stream_baskets": "baskets",
+    "stream_cleaning_funnel": "cleaning_funnel",
+    "stream_quarantine_lines": "quarantine_lines",
+    "stream_checkout_recommendations": "checkout_recommendations",
+    "stream_rules_refresh": "association_rules",
+}
+
+DERIVED_SQL = {
+    "stream_daily_item_counts": DAILY_ITEM_COUNTS_SQL,
+    "upsert_baskets": UPSERT_BASKETS_SQL,
+}
+
+
+def all_sql() -> dict[str, str]:
+    """Every statement by query name, including those shared by several queries."""
+    out = dict(QUERY_SQL)
+    out.update({name: QUERY_SQL[base] for name, base in SAME_RESULT_AS.items()})
+    out.update(DERIVED_SQL)
+    return out

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cobuy.plans import jobs, retail, segments
-from cobuy.plans.retail_sql import QUERY_SQL
+from cobuy.plans.retail_sql import QUERY_SQL, SAME_RESULT_AS
 from tests.helpers import assert_same, duck
 
 ANALYSES = {
@@ -61,14 +61,13 @@ ANALYSES = {
     "rule_drift": segments.rule_drift,
     "threshold_sweep": segments.threshold_sweep,
     "scale_profile": segments.scale_profile,
+    "insight_feed": retail.insight_feed,
+    "insight_counts": retail.insight_counts,
+    "filter_insights": retail.filter_insights,
+    "insights_job": jobs.insights_job,
 }
 
-EXTRA_SQL = {
-    "analyze": QUERY_SQL["evaluation_summary"],
-    "write_summary": QUERY_SQL["evaluation_summary"],
-    "read_results": QUERY_SQL["association_rules"],
-    "mine_rules_job": QUERY_SQL["association_rules"],
-}
+EXTRA_SQL = {name: QUERY_SQL[base] for name, base in SAME_RESULT_AS.items()}
 
 
 def sql_for(name: str) -> str:
@@ -112,3 +111,21 @@ def test_approx_item_frequencies_bounds(spark, sf_mid):
 def test_every_sql_has_an_analysis():
     missing = set(QUERY_SQL) - set(ANALYSES)
     assert not missing, missing
+
+
+def test_daily_counts_and_upsert_statements(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from cobuy.plans.retail_sql import DAILY_ITEM_COUNTS_SQL, UPSERT_BASKETS_SQL
+
+    con = duck(sf_mid)
+    b = retail.till_baskets(spark, sf_mid, keep=("timestamp",))
+    daily = (
+        b.select(F.to_date("timestamp").alias("day"), F.explode("items").alias("product_name"))
+        .groupBy("day", "product_name")
+        .agg(F.count(F.lit(1)).alias("num_baskets"))
+    )
+    assert_same(daily, con, DAILY_ITEM_COUNTS_SQL, "daily counts")
+    clean = retail.clean_lines(spark, sf_mid)
+    upd = clean.groupBy("transaction_id").agg(F.to_date(F.max("received_at")).alias("updated_on"))
+    assert_same(retail.baskets(spark, sf_mid).join(upd, "transaction_id"), con, UPSERT_BASKETS_SQL, "upsert")
