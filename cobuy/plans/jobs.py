@@ -28,10 +28,9 @@ from cobuy.sources.lines import read_line_table
 
 
 def _mine_lines(lines: DataFrame, min_support: float):
-    clean = C.dedup_lines(lines)
     baskets = B.baskets_from_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     mined = M.mine_itemsets(baskets, min_support, persist_input=False)
-    return clean, baskets, mined
+    return baskets, mined
 
 
 def run_mining(
@@ -44,7 +43,7 @@ def run_mining(
     """Raw line items to saved frequent itemsets and rules; returns the saved rules."""
     check_thresholds(min_support, min_confidence)
     lines = C.check_line_items(read_line_table(spark, lines_path))
-    _, baskets, mined = _mine_lines(lines, min_support)
+    baskets, mined = _mine_lines(lines, min_support)
     itemsets = global_rank(M.frequent_itemsets(mined), itemset_order())
     rules = retail.ranked_rules(M.association_rules(mined, min_confidence))
     RS.write_results({"itemsets": itemsets, "rules": rules}, out_dir)
@@ -83,14 +82,14 @@ def run_analysis(
     """
     check_thresholds(min_support, min_confidence)
     lines = C.check_line_items(read_line_table(spark, lines_path))
-    clean, baskets, mined = _mine_lines(lines, min_support)
+    baskets, mined = _mine_lines(lines, min_support)
     rules_raw = M.association_rules(mined, min_confidence).persist(StorageLevel.MEMORY_AND_DISK)
     itemsets_plain = M.frequent_itemsets(mined)
     itemsets = global_rank(itemsets_plain, itemset_order())
     rules = retail.ranked_rules(rules_raw)
     feed = I.insight_feed(itemsets_plain, rules_raw, catalog)
     RS.write_results({"itemsets": itemsets, "rules": rules, "insights": feed}, out_dir)
-    summary = retail.summary_row(lines, clean, mined, rules_raw, min_support, min_confidence)
+    summary = retail.summary_row(lines, baskets, mined, rules_raw, min_support, min_confidence)
     RS.write_summary(summary, f"{out_dir.rstrip('/')}/summary")
     rules_raw.unpersist()
     baskets.unpersist()

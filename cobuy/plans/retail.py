@@ -340,16 +340,17 @@ def evaluation_summary(
     raw = T.line_items(spark, data_dir)
     m = mined(spark, data_dir, min_support)
     rules = M.association_rules(m, min_confidence)
-    return summary_row(raw, C.dedup_lines(raw), m, rules, min_support, min_confidence)
+    return summary_row(raw, till_baskets(spark, data_dir), m, rules, min_support, min_confidence)
 
 
 def summary_row(
-    raw: DataFrame, clean: DataFrame, m: M.MinedItemsets, rules: DataFrame, min_support: float, min_confidence: float
+    raw: DataFrame, baskets_df: DataFrame, m: M.MinedItemsets, rules: DataFrame, min_support: float, min_confidence: float
 ) -> DataFrame:
+    """The evaluation summary: funnel counts from the raw lines, the rest from baskets and patterns."""
     from cobuy.functions.schemas import SUMMARY_COLUMNS
 
     funnel = C.cleaning_funnel(raw).select("raw_row_count", "clean_row_count", "duplicates_removed")
-    stats = B.basket_stats(clean)
+    stats = B.basket_stats_from_baskets(baskets_df)
     row = one_row(
         funnel,
         stats,
