@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch analyses return.
+"""SQL statements (DuckDB dialect) that state what the batch analyses return.
 
 Each statement runs over the tables registered as views under their own
 names (``basket_lines``, ``order_baskets``, ``products``,

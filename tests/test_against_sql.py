@@ -1,4 +1,4 @@
-"""Every batch analysis against its reference SQL, on two data folders.
+"""Every batch analysis against its SQL statement, on two data folders.
 
 The folders are the sf0.01 tables and the small "odd" copy, which holds
 nulls, repeated rows and repeated keys.
