@@ -136,7 +136,7 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.basket_stats(clean_lines(spark, data_dir))
+    return B.basket_stats_from_baskets(till_baskets(spark, data_dir))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,8 +370,7 @@ def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     b = till_baskets(spark, data_dir)
-    n = mined(spark, data_dir).total
-    return CAT.item_frequencies(b, n, 0.01)
+    return CAT.item_frequencies(b, b.count(), 0.01)
 
 
 def sampled_rules(
