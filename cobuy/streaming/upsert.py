@@ -22,8 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cobuy.operators.clean import line_is_valid
-from cobuy.streaming.lines import LINE_FIELDS, survivors
+from cobuy.operators.clean import line_is_valid, survivors_of
+from cobuy.streaming.lines import LINE_FIELDS
 
 # Load days a transaction can span: three weeks of arrival delay plus a day.
 MERGE_WINDOW_DAYS = 22
@@ -40,43 +40,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_day(spark: SparkSession, day_lines: DataFrame, day: dt.date, table_root: str) -> None:
-    """Merge one arrival day's line items into the basket table under ``table_root``."""
-    new = (
-        day_lines.filter(line_is_valid())
-        .groupBy("transaction_id")
-        .agg(F.collect_list(F.struct(*[F.col(c) for c in LINE_FIELDS])).alias("new_lines"))
+    """Merge one arrival day's line items into the basket table under ``table_root``.
+
+    The day's valid lines are pooled with the stored survivor lines of the
+    same transactions from the last 22 load folders and regrouped once per
+    transaction. A survivor is a minimum, so pooling every earlier version
+    gives the same survivors as pooling only the latest one.
+    """
+    new_rows = day_lines.filter(line_is_valid()).select(
+        "transaction_id", F.struct(*[F.col(c) for c in LINE_FIELDS]).alias("l")
     )
     recent = [
         _day_path(table_root, day - dt.timedelta(days=i))
         for i in range(1, MERGE_WINDOW_DAYS + 1)
         if _exists(spark, _day_path(table_root, day - dt.timedelta(days=i)))
     ]
+    rows = new_rows
     if recent:
-        earlier = spark.read.parquet(*recent).select("transaction_id", "lines", "load_ts")
-        w = Window.partitionBy("transaction_id").orderBy(F.col("load_ts").desc())
-        prev = (
-            earlier.join(new.select("transaction_id"), "transaction_id", "left_semi")
-            .withColumn("__rn", F.row_number().over(w))
-            .filter("__rn = 1")
-            .select("transaction_id", F.col("lines").alias("old_lines"))
+        earlier = (
+            spark.read.parquet(*recent)
+            .select("transaction_id", F.explode("lines").alias("l"))
+            .join(new_rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
         )
-        merged = new.join(prev, "transaction_id", "left").select(
-            "transaction_id",
-            F.concat(F.coalesce("old_lines", F.array().cast(new.schema["new_lines"].dataType)), "new_lines").alias("lines"),
-        )
-    else:
-        merged = new.select("transaction_id", F.col("new_lines").alias("lines"))
-    clean = survivors(merged)
-    out = clean.groupBy("transaction_id").agg(
-        F.array_sort(F.collect_set("product_name")).alias("items"),
-        F.to_date(F.max("received_at")).alias("updated_on"),
-        F.collect_list(F.struct(*[F.col(c) for c in LINE_FIELDS])).alias("lines"),
-    )
-    out.select(
+        rows = new_rows.unionByName(earlier)
+    grouped = rows.groupBy("transaction_id").agg(F.array_sort(F.collect_list("l")).alias("all_lines"))
+    kept = grouped.select("transaction_id", survivors_of("all_lines").alias("lines"))
+    items = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["product_name"])))
+    kept.select(
         "transaction_id",
-        "items",
-        F.size("items").alias("num_items"),
-        "updated_on",
+        items.alias("items"),
+        F.size(items).alias("num_items"),
+        F.to_date(F.array_max(F.transform("lines", lambda x: x["received_at"]))).alias("updated_on"),
         "lines",
         F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz").alias("load_ts"),
     ).write.mode("overwrite").parquet(_day_path(table_root, day))
