@@ -482,11 +482,8 @@ QUERY_SQL["filter_insights"] = (
 
 DAILY_ITEM_COUNTS_SQL = (
     _with(CLEAN_LINES_CTE)
-    + """ SELECT CAST(b."timestamp" AS DATE) AS day, u.item AS product_name, count(*) AS num_baskets
-      FROM (SELECT ba.transaction_id, ba.items, t."timestamp" FROM baskets ba
-            JOIN (SELECT transaction_id, min("timestamp") AS "timestamp" FROM clean GROUP BY transaction_id) t
-            USING (transaction_id)) b, unnest(b.items) AS u(item)
-      GROUP BY ALL"""
+    + """ SELECT CAST("timestamp" AS DATE) AS day, product_name, count(DISTINCT transaction_id) AS num_baskets
+      FROM clean GROUP BY ALL"""
 )
 
 UPSERT_BASKETS_SQL = (

@@ -6,7 +6,7 @@ and returns when done; calling it again with the same checkpoint resumes
 where it stopped, without loss or double counting. Each ``*_table``
 function reads the job's current result.
 
-Progress lives in the checkpoint: offsets, and the state store of open
+Progress lives in the checkpoint: offsets, and the state store of
 transactions. Outputs are either Spark's exactly-once file sink or per-batch
 folders that a replayed batch overwrites (see ``cobuy.streaming.logs``).
 """
@@ -23,7 +23,7 @@ from cobuy.operators import clean as C
 from cobuy.operators import mining as M
 from cobuy.operators.recommend import checkout_recommendations
 from cobuy.streaming import logs as L
-from cobuy.streaming.lines import read_line_stream, state_baskets, transaction_state, with_event_time, LATENESS
+from cobuy.streaming.lines import read_line_stream, state_baskets, transaction_state, with_event_time
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
@@ -38,58 +38,62 @@ def _run(writer, checkpoint: str, name: str) -> None:
 # ------------------------------------------------------------ baskets
 
 
-def run_stream_baskets(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Keep the basket table current: every touched transaction's whole basket is upserted."""
-    state = transaction_state(read_line_stream(spark, source, max_files))
+def run_stream_baskets(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    lateness: str | None = None,
+) -> None:
+    """Keep the basket table current: every touched transaction's whole basket is upserted.
+
+    Each version carries the transaction's surviving lines, so views such as
+    daily item counts are derived from the same log.
+    """
+    state = transaction_state(read_line_stream(spark, source, max_files), lateness)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        L.write_batch(state_baskets(batch), f"{out_dir}/baskets_log", batch_id, ["day"])
+        L.write_batch(state_baskets(batch), f"{out_dir}/baskets_log", batch_id)
 
     _run(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, "stream_baskets")
 
 
+def current_baskets(spark: SparkSession, out_dir: str) -> DataFrame:
+    return L.latest(L.read_log(spark, f"{out_dir}/baskets_log"), ["transaction_id"])
+
+
 def basket_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = L.read_log(spark, f"{out_dir}/baskets_log")
-    return L.latest(log, ["transaction_id"]).select("transaction_id", "items", "num_items")
+    return current_baskets(spark, out_dir).select("transaction_id", "items", "num_items")
 
 
 # ------------------------------------------------------------ daily item counts
 
 
 def run_stream_daily_item_counts(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    lateness: str | None = None,
 ) -> None:
-    """Per (purchase day, product) basket counts, refreshed for every day a batch touched.
+    """Maintain the basket log that daily item counts are read from.
 
-    The basket log is partitioned by purchase day, so refreshing a day reads
-    only that day's baskets; late lines update the day they were bought.
+    A late line updates its transaction's version in the log, and with it
+    the count of the day it was bought on.
     """
-    state = transaction_state(read_line_stream(spark, source, max_files))
-    log_root = f"{out_dir}/baskets_log"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        baskets = state_baskets(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        L.write_batch(baskets, log_root, batch_id, ["day"])
-        days = [r["day"] for r in baskets.select("day").distinct().collect()]
-        baskets.unpersist()
-        if not days:
-            return
-        touched = L.read_log(spark, log_root).filter(F.col("day").isin(days))
-        current = L.latest(touched, ["transaction_id"])
-        counts = (
-            current.select("day", F.explode("items").alias("product_name"))
-            .groupBy("day", "product_name")
-            .agg(F.count(F.lit(1)).cast("long").alias("num_baskets"))
-        )
-        L.write_batch(counts, f"{out_dir}/daily_counts", batch_id)
-
-    _run(state.writeStream.outputMode("update").foreachBatch(refresh), checkpoint, "stream_daily_item_counts")
+    run_stream_baskets(spark, source, out_dir, checkpoint, max_files, lateness)
 
 
 def daily_item_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = L.read_log(spark, f"{out_dir}/daily_counts")
-    last = counts.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    return counts.join(last, ["day", "batch_id"]).select("day", "product_name", "num_baskets")
+    """Per (purchase day of the line, product name): transactions holding it."""
+    lines = current_baskets(spark, out_dir).select("transaction_id", F.explode("lines").alias("l"))
+    return (
+        lines.select("transaction_id", F.to_date("l.timestamp").alias("day"), F.col("l.product_name").alias("product_name"))
+        .groupBy("day", "product_name")
+        .agg(F.count_distinct("transaction_id").cast("long").alias("num_baskets"))
+    )
 
 
 # ------------------------------------------------------------ checkout recommendations
@@ -103,6 +107,7 @@ def run_stream_checkout(
     checkpoint: str,
     max_files: int | None = None,
     top_n: int = 3,
+    lateness: str | None = None,
 ) -> None:
     """Recommendations for every basket touched by a batch, from rules fixed beforehand.
 
@@ -113,7 +118,7 @@ def run_stream_checkout(
     rules_path = f"{out_dir}/rules_in_use"
     rules.select(*RULE_COLUMNS).write.mode("overwrite").parquet(rules_path)
     fixed = spark.read.parquet(rules_path)
-    state = transaction_state(read_line_stream(spark, source, max_files))
+    state = transaction_state(read_line_stream(spark, source, max_files), lateness)
 
     def recommend(batch: DataFrame, batch_id: int) -> None:
         baskets = state_baskets(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -150,13 +155,14 @@ def run_stream_rules_refresh(
     max_files: int | None = None,
     min_support: float = 0.01,
     min_confidence: float = 0.2,
+    lateness: str | None = None,
 ) -> None:
     """After each batch, re-mine the current basket table and replace the saved rules."""
-    state = transaction_state(read_line_stream(spark, source, max_files))
+    state = transaction_state(read_line_stream(spark, source, max_files), lateness)
     log_root = f"{out_dir}/baskets_log"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        L.write_batch(state_baskets(batch), log_root, batch_id, ["day"])
+        L.write_batch(state_baskets(batch), log_root, batch_id)
         current = L.latest(L.read_log(spark, log_root), ["transaction_id"]).select("items")
         mined = M.mine_itemsets(current, min_support)
         rules = global_rank(M.association_rules(mined, min_confidence).select(*RULE_COLUMNS), rule_order())
@@ -174,14 +180,19 @@ def rules_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_stream_cleaning_funnel(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    lateness: str | None = None,
 ) -> None:
     """Two incremental queries: running check counts, and distinct valid keys.
 
     The counts need no per-key state. Distinct (transaction, product) keys
-    among valid rows come from a watermarked streaming deduplication, so a
-    duplicate arriving days after its twin is still recognised while keys
-    older than the arrival window leave the state.
+    among valid rows come from a streaming deduplication, so a duplicate
+    arriving days after its twin is still recognised. With ``lateness`` the
+    purchase time joins the key and a watermark bounds the state.
     """
     lines = read_line_stream(spark, source, max_files)
     c1 = C.transaction_id_ok()
@@ -195,12 +206,12 @@ def run_stream_cleaning_funnel(
         F.count_if(c3).alias("after_quantity_validation"),
         F.count_if(c4).alias("after_price_validation"),
     )
-    keys = (
-        with_event_time(lines.filter(c4))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["transaction_id", "product_id", "event_time"])
-        .agg(F.count(F.lit(1)).alias("clean_row_count"))
-    )
+    valid = with_event_time(lines.filter(c4))
+    if lateness:
+        deduped = valid.withWatermark("event_time", lateness).dropDuplicates(["transaction_id", "product_id", "event_time"])
+    else:
+        deduped = valid.dropDuplicates(["transaction_id", "product_id"])
+    keys = deduped.agg(F.count(F.lit(1)).alias("clean_row_count"))
 
     def save(path: str):
         def write(batch: DataFrame, batch_id: int) -> None:

@@ -113,17 +113,18 @@ def test_every_sql_has_an_analysis():
     assert not missing, missing
 
 
-def test_daily_counts_and_upsert_statements(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf_mid", "odd"])
+def test_daily_counts_and_upsert_statements(spark, request, folder):
+    sf_mid = request.getfixturevalue(folder)
     from pyspark.sql import functions as F
 
     from cobuy.plans.retail_sql import DAILY_ITEM_COUNTS_SQL, UPSERT_BASKETS_SQL
 
     con = duck(sf_mid)
-    b = retail.till_baskets(spark, sf_mid, keep=("timestamp",))
     daily = (
-        b.select(F.to_date("timestamp").alias("day"), F.explode("items").alias("product_name"))
-        .groupBy("day", "product_name")
-        .agg(F.count(F.lit(1)).alias("num_baskets"))
+        retail.clean_lines(spark, sf_mid)
+        .groupBy(F.to_date("timestamp").alias("day"), "product_name")
+        .agg(F.count_distinct("transaction_id").alias("num_baskets"))
     )
     assert_same(daily, con, DAILY_ITEM_COUNTS_SQL, "daily counts")
     clean = retail.clean_lines(spark, sf_mid)
