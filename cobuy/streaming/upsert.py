@@ -1,13 +1,14 @@
 """Daily incremental load of baskets, merged by transaction id.
 
 Each arrival day's line items are merged into a basket table stored as one
-Parquet folder per load day (``load_day=<date>``). A day's folder holds the
-new version of every transaction the day touched, with its surviving clean
-lines; since the survivor of a product is a minimum, keeping only survivors
-is enough for the rule of ``dedup_lines`` to hold across days. A line
-arrives at most three weeks after its purchase, so a transaction's earlier
-versions were written at most that long ago: a merge reads only the last
-22 load folders, never the whole table.
+Parquet folder per load day (``days/load_day=<date>``), plus compacted bases
+(``bases/base_day=<date>``) holding the latest version of every
+transaction. A day's folder holds the new version of every transaction the
+day touched, with its surviving clean lines; since the survivor of a product
+is a minimum, keeping only survivors is enough for the rule of
+``dedup_lines`` to hold across days. A merge reads the latest base and the
+daily folders after it, so its file count stays bounded; when ids are never
+reused, a three-week lookback over daily folders is enough and cheaper.
 
 Reloading a day rewrites only its own folder from the versions before it,
 so loading a day twice gives the same table, and a stopped load resumes from
@@ -18,19 +19,57 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from cobuy.functions.schemas import LINE_ITEM_SCHEMA
 from cobuy.operators.clean import line_is_valid, survivors_of
 from cobuy.streaming.lines import LINE_FIELDS
 
-# Load days a transaction can span: three weeks of arrival delay plus a day.
+# Load days a transaction can span when ids are never reused: three weeks of
+# arrival delay plus a day.
 MERGE_WINDOW_DAYS = 22
+# Daily folders after which the exact mode writes a compacted base.
+COMPACT_EVERY_DAYS = 28
+
+
+def _table_schema() -> StructType:
+    fields = {f.name: f for f in LINE_ITEM_SCHEMA.fields}
+    line = StructType([StructField(c, fields[c].dataType) for c in LINE_FIELDS])
+    return StructType(
+        [
+            StructField("transaction_id", StringType()),
+            StructField("items", ArrayType(StringType())),
+            StructField("num_items", IntegerType()),
+            StructField("updated_on", DateType()),
+            StructField("lines", ArrayType(line)),
+            StructField("load_ts", TimestampNTZType()),
+        ]
+    )
+
+
+TABLE_SCHEMA = _table_schema()
+
+
+def _read_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths)
 
 
 def _day_path(root: str, day: dt.date) -> str:
-    return f"{root.rstrip('/')}/load_day={day.isoformat()}"
+    return f"{root.rstrip('/')}/days/load_day={day.isoformat()}"
+
+
+def _base_path(root: str, day: dt.date) -> str:
+    return f"{root.rstrip('/')}/bases/base_day={day.isoformat()}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,26 +78,57 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_day(spark: SparkSession, day_lines: DataFrame, day: dt.date, table_root: str) -> None:
+def _listed_days(spark: SparkSession, folder: str, prefix: str) -> list[dt.date]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(dt.date.fromisoformat(name[len(prefix):]))
+    return sorted(out)
+
+
+def _version_paths(spark: SparkSession, root: str, before: dt.date, lookback_days: int | None) -> list[str]:
+    """Folders holding every version a merge on day ``before`` may need."""
+    if lookback_days:
+        days = [before - dt.timedelta(days=i) for i in range(1, lookback_days + 1)]
+        return [_day_path(root, d) for d in days if _exists(spark, _day_path(root, d))]
+    bases = [d for d in _listed_days(spark, f"{root.rstrip('/')}/bases", "base_day=") if d < before]
+    start = bases[-1] if bases else None
+    days = [d for d in _listed_days(spark, f"{root.rstrip('/')}/days", "load_day=") if d < before and (start is None or d > start)]
+    return ([_base_path(root, start)] if start else []) + [_day_path(root, d) for d in days]
+
+
+def merge_day(
+    spark: SparkSession,
+    day_lines: DataFrame,
+    day: dt.date,
+    table_root: str,
+    lookback_days: int | None = None,
+) -> None:
     """Merge one arrival day's line items into the basket table under ``table_root``.
 
     The day's valid lines are pooled with the stored survivor lines of the
-    same transactions from the last 22 load folders and regrouped once per
-    transaction. A survivor is a minimum, so pooling every earlier version
-    gives the same survivors as pooling only the latest one.
+    same transactions and regrouped once per transaction. A survivor is a
+    minimum, so pooling every earlier version gives the same survivors as
+    pooling only the latest one. By default earlier versions come from the
+    latest compacted base and the daily folders after it, which is exact
+    even when an id is reused months apart; ``lookback_days`` reads only
+    that many recent daily folders instead, which suits ids that are never
+    reused.
     """
     new_rows = day_lines.filter(line_is_valid()).select(
         "transaction_id", F.struct(*[F.col(c) for c in LINE_FIELDS]).alias("l")
     )
-    recent = [
-        _day_path(table_root, day - dt.timedelta(days=i))
-        for i in range(1, MERGE_WINDOW_DAYS + 1)
-        if _exists(spark, _day_path(table_root, day - dt.timedelta(days=i)))
-    ]
+    recent = _version_paths(spark, table_root, day, lookback_days)
     rows = new_rows
     if recent:
         earlier = (
-            spark.read.parquet(*recent)
+            _read_versions(spark, recent)
             .select("transaction_id", F.explode("lines").alias("l"))
             .join(new_rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
         )
@@ -80,25 +150,51 @@ def loaded_days(spark: SparkSession, table_root: str, days: list[dt.date]) -> li
     return [d for d in days if _exists(spark, _day_path(table_root, d))]
 
 
-def load_days(spark: SparkSession, day_sources: dict[dt.date, str], table_root: str, resume: bool = True) -> None:
-    """Merge each day's source folder in date order; with ``resume`` skip completed days."""
+def compact(spark: SparkSession, table_root: str, through: dt.date) -> None:
+    """Write the latest version of every transaction loaded up to ``through`` as a base."""
+    paths = _version_paths(spark, table_root, through + dt.timedelta(days=1), None)
+    if not paths:
+        return
+    _latest(_read_versions(spark, paths)).write.mode("overwrite").parquet(_base_path(table_root, through))
+
+
+def load_days(
+    spark: SparkSession,
+    day_sources: dict[dt.date, str],
+    table_root: str,
+    resume: bool = True,
+    lookback_days: int | None = None,
+    compact_every: int = COMPACT_EVERY_DAYS,
+) -> None:
+    """Merge each day's source folder in date order; with ``resume`` skip completed days.
+
+    In the exact mode a compacted base is written every ``compact_every``
+    loaded days, so each merge reads one base and a bounded number of
+    daily folders.
+    """
     days = sorted(day_sources)
     done = set(loaded_days(spark, table_root, days)) if resume else set()
+    since = 0
     for day in days:
-        if day in done:
-            continue
-        merge_day(spark, spark.read.parquet(day_sources[day]), day, table_root)
+        if day not in done:
+            merge_day(spark, spark.read.schema(LINE_ITEM_SCHEMA).parquet(day_sources[day]), day, table_root, lookback_days)
+        since += 1
+        if lookback_days is None and since >= compact_every and not _exists(spark, _base_path(table_root, day)):
+            compact(spark, table_root, day)
+            since = 0
+        elif since >= compact_every:
+            since = 0
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    w = Window.partitionBy("transaction_id").orderBy(F.col("load_ts").desc())
+    return versions.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
 def basket_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The merged basket table: each transaction's latest version."""
-    try:
-        log = spark.read.parquet(table_root)
-    except AnalysisException:
+    last = _listed_days(spark, f"{table_root.rstrip('/')}/days", "load_day=")
+    if not last:
         return spark.createDataFrame([], "transaction_id string, items array<string>, num_items int, updated_on date")
-    w = Window.partitionBy("transaction_id").orderBy(F.col("load_ts").desc())
-    return (
-        log.withColumn("__rn", F.row_number().over(w))
-        .filter("__rn = 1")
-        .select("transaction_id", "items", "num_items", "updated_on")
-    )
+    paths = _version_paths(spark, table_root, last[-1] + dt.timedelta(days=1), None)
+    return _latest(_read_versions(spark, paths)).select("transaction_id", "items", "num_items", "updated_on")
