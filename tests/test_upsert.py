@@ -46,7 +46,7 @@ def test_reused_id_months_apart_is_merged_exactly(spark):
 
 def test_reload_and_resume_give_the_same_table(spark):
     days = {
-        (D0 + dt.timedelta(days=i)).date(): [line(f"T{i}", "P1", "Bread", D0, D0 + dt.timedelta(days=i)), line("T0", f"P{i}", f"Item{i}", D0, D0 + dt.timedelta(days=i))]
+        (D0 + dt.timedelta(days=i)).date(): [line(f"T{i}", "P1", "Bread", D0, D0 + dt.timedelta(days=i)), line("T0", f"Q{i}", f"Item{i}", D0, D0 + dt.timedelta(days=i))]
         for i in range(5)
     }
     sources, table = stage(spark, days)
