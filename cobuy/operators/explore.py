@@ -149,3 +149,29 @@ def product_recommendations(rules: DataFrame, top_n: int = 10) -> DataFrame:
     """
     exploded = rules.select(*RULE_COLUMNS, F.explode(F.array_distinct(F.transform("antecedent", F.trim))).alias("product"))
     return top_k_per_group(exploded, ["product"], rule_order(), top_n).select("product", "rank", *RULE_COLUMNS)
+
+
+def filter_rule_counts(
+    rules: DataFrame, min_support: float = 0.0, min_confidence: float = 0.0, min_lift: float = 0.0
+) -> DataFrame:
+    """One row: rules passing the floors (``shown``) and all rules (``total``)."""
+    passes = (
+        (F.col("support") >= F.lit(float(min_support)))
+        & (F.col("confidence") >= F.lit(float(min_confidence)))
+        & (F.col("lift") >= F.lit(float(min_lift)))
+    )
+    return rules.agg(F.count_if(passes).cast("long").alias("shown"), F.count(F.lit(1)).cast("long").alias("total"))
+
+
+def category_lift_wide(matrix: DataFrame) -> DataFrame:
+    """The category lift matrix pivoted: one row per antecedent label, one column per consequent label.
+
+    The pivot values are the distinct consequent labels, a set bounded by
+    the catalog's categories.
+    """
+    return matrix.groupBy("antecedent_category").pivot("consequent_category").agg(F.first("avg_lift"))
+
+
+def insight_types(feed: DataFrame) -> DataFrame:
+    """The distinct insight types present in a feed, in name order."""
+    return feed.select("insight_type").distinct().orderBy("insight_type")

@@ -199,3 +199,22 @@ def test_half_up_rounding(spark):
 
     got = spark.range(1).select(round_half_up(F.lit(0.03125)).alias("v")).first()["v"]
     assert got == 0.0313
+
+
+def test_filter_counts_wide_matrix_and_types(spark):
+    from cobuy.operators.explore import category_lift_wide, filter_rule_counts, insight_types
+
+    rules = spark.createDataFrame(
+        [(["A"], "B", 0.5, 2.0, 0.02), (["C"], "D", 0.2, 1.1, 0.01)],
+        "antecedent array<string>, consequent string, confidence double, lift double, support double",
+    )
+    row = filter_rule_counts(rules, 0.015, 0.3, 1.5).first()
+    assert (row["shown"], row["total"]) == (1, 2)
+    matrix = spark.createDataFrame(
+        [("Dairy", "Grocery", 1.5, 2), ("Grocery", "Dairy", 1.2, 1)],
+        "antecedent_category string, consequent_category string, avg_lift double, num_rules bigint",
+    )
+    wide = {r["antecedent_category"]: r.asDict() for r in category_lift_wide(matrix).collect()}
+    assert wide["Dairy"]["Grocery"] == 1.5 and wide["Dairy"]["Dairy"] is None
+    feed = spark.createDataFrame([("B", 1), ("A", 1), ("B", 2)], "insight_type string, rank int")
+    assert [r["insight_type"] for r in insight_types(feed).collect()] == ["A", "B"]
