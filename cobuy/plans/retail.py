@@ -196,6 +196,35 @@ def combined_channel_rules(
     return ranked_rules(M.association_rules(m, min_confidence))
 
 
+def rules_by_channel(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Till and online-order rules side by side: each channel mined on its own.
+
+    A full outer join on (antecedent, consequent) shows rules found in one
+    channel only (null measures on the other side) and, for rules found in
+    both, how much stronger they are online (``lift_diff``).
+    """
+    check_thresholds(min_support, min_confidence)
+    till = rules_table(spark, data_dir, min_support, min_confidence)
+    orders = _memo_mine(
+        spark,
+        ("orders", data_dir, float(min_support)),
+        lambda: M.mine_itemsets(order_basket_table(spark, data_dir), min_support),
+    )
+    online = M.association_rules(orders, min_confidence)
+    joined = till.select(
+        "antecedent", "consequent", F.col("confidence").alias("till_confidence"), F.col("lift").alias("till_lift")
+    ).join(
+        online.select(
+            "antecedent", "consequent", F.col("confidence").alias("online_confidence"), F.col("lift").alias("online_lift")
+        ),
+        ["antecedent", "consequent"],
+        "full",
+    )
+    return joined.withColumn("lift_diff", F.col("online_lift") - F.col("till_lift"))
+
+
 # ---------------------------------------------------------------- insights
 
 

@@ -438,6 +438,21 @@ QUERY_SQL["scale_profile"] = (
       FROM sizes s"""
 )
 
+QUERY_SQL["rules_by_channel"] = (
+    _with(
+        CLEAN_LINES_CTE,
+        itemset_ctes("baskets", "0.01", prefix="t_"),
+        rule_ctes("0.2", prefix="t_"),
+        ORDER_BASKETS_CTE,
+        itemset_ctes("order_sets", "0.01", prefix="o_"),
+        rule_ctes("0.2", prefix="o_"),
+    )
+    + """ SELECT coalesce(t.antecedent, o.antecedent) AS antecedent, coalesce(t.consequent, o.consequent) AS consequent,
+        t.confidence AS till_confidence, t.lift AS till_lift, o.confidence AS online_confidence, o.lift AS online_lift,
+        o.lift - t.lift AS lift_diff
+      FROM t_rules t FULL OUTER JOIN o_rules o ON t.antecedent = o.antecedent AND t.consequent = o.consequent"""
+)
+
 INSIGHT_FEED_SQL = (
     MINING_CTES
     + ", "

@@ -65,6 +65,7 @@ ANALYSES = {
     "insight_counts": retail.insight_counts,
     "filter_insights": retail.filter_insights,
     "insights_job": jobs.insights_job,
+    "rules_by_channel": retail.rules_by_channel,
 }
 
 EXTRA_SQL = {name: QUERY_SQL[base] for name, base in SAME_RESULT_AS.items()}
