@@ -495,6 +495,11 @@ QUERY_SQL["filter_insights"] = (
     INSIGHT_FEED_SQL + " SELECT * FROM feed WHERE insight_type IN ('Cross-Selling Opportunity', 'Strong Association')"
 )
 
+QUERY_SQL["write_results"] = INSIGHT_FEED_SQL + """
+  SELECT 'itemsets' AS name, (SELECT count(*) FROM itemsets) AS num_rows
+  UNION ALL SELECT 'rules', (SELECT count(*) FROM rules)
+  UNION ALL SELECT 'insights', (SELECT count(*) FROM feed)"""
+
 DAILY_ITEM_COUNTS_SQL = (
     _with(CLEAN_LINES_CTE)
     + """ SELECT CAST("timestamp" AS DATE) AS day, product_name, count(DISTINCT transaction_id) AS num_baskets
