@@ -38,18 +38,30 @@ _MINED_LOCK = threading.Lock()
 _MINED_KEEP = 6
 
 
+def _release(mined: M.MinedItemsets) -> None:
+    """Unpersist a memoised result; one from a stopped session is simply dropped."""
+    try:
+        mined.unpersist()
+    except Exception:
+        mined._held.clear()
+
+
 def _memo_mine(spark: SparkSession, key: tuple, build) -> M.MinedItemsets:
+    """Mine once per (session, folder, parameters); later reports reuse the persisted itemsets."""
     full = (id(spark), spark.sparkContext.applicationId, *key)
     with _MINED_LOCK:
         if full in _MINED:
             _MINED.move_to_end(full)
             return _MINED[full]
+        stale = [k for k in _MINED if k[1] != full[1]]
+        for k in stale:
+            _release(_MINED.pop(k))
     mined = build()
     with _MINED_LOCK:
         _MINED[full] = mined
         while len(_MINED) > _MINED_KEEP:
             _, old = _MINED.popitem(last=False)
-            old.unpersist()
+            _release(old)
     return mined
 
 
@@ -58,7 +70,7 @@ def clear_cache() -> None:
     with _MINED_LOCK:
         while _MINED:
             _, old = _MINED.popitem(last=False)
-            old.unpersist()
+            _release(old)
 
 
 # ---------------------------------------------------------------- inputs
