@@ -12,12 +12,27 @@ _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
+# Bytes of input per range partition when ranking.
+_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
 def _partition_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    """Range partitions for a ranking: by the optimizer's size estimate, capped by the shuffle setting.
 
+    Ranking a few hundred rules then uses one task instead of thousands of
+    empty ones, while a large input still spreads over the whole cluster.
+    """
+    shuffle = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return shuffle
+    return max(1, min(shuffle, -(-size // _BYTES_PER_PARTITION)))
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+
+def global_rank(
+    df: DataFrame, order: Sequence[Column], name: str = "rank", num_partitions: int | None = None
+) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, computed in parallel.
 
     Rows are range-partitioned on the order with an explicit partition count
@@ -25,9 +40,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     given a monotonically increasing id, whose high bits are the partition and
     low bits the position inside it. A tiny per-partition count gives each
     partition its offset. ``order`` must be total for ranks to be unique.
+    ``num_partitions`` overrides the size-based partition count.
     """
     ranged = (
-        df.repartitionByRange(_partition_count(df), *order)
+        df.repartitionByRange(num_partitions or _partition_count(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("__row_id", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright("__row_id", _LOCAL_BITS))

@@ -66,7 +66,7 @@ class MinedItemsets:
 
 def _fp_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 

@@ -122,7 +122,8 @@ def test_global_rank_matches_single_partition_window(spark):
     rows = [(f"k{i % 37}", float(i % 11), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "a string, b double, c int").repartition(9)
     order = [F.col("b").desc(), F.col("a").asc(), F.col("c").asc()]
-    ours = {r["c"]: r["rank"] for r in global_rank(df, order).collect()}
+    ours = {r["c"]: r["rank"] for r in global_rank(df, order, num_partitions=5).collect()}
+    assert ours == {r["c"]: r["rank"] for r in global_rank(df, order).collect()}
     ref = {r["c"]: r["rank"] for r in df.select("c", F.row_number().over(Window.orderBy(*order)).alias("rank")).collect()}
     assert ours == ref
 
