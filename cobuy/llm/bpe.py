@@ -175,11 +175,24 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` in one pass, so that each worker holds one encoder."""
+    path = vocabulary or default_vocabulary()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, 1_000_000):
+            encoded = encoder(path).encode(rows.column("text").cast(pa.binary()).to_pylist())
+            ids = [np.frombuffer(x, "<u4").tolist() for x in encoded]
+            texts = encoder(path).library.decode_batch(ids, skip_special_tokens=False)
+            yield pa.record_batch([rows.column("doc_id"), ids_column(encoded), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+
+    return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+
+
 def round_trip_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of each document."""
-    both = decode(encode(docs, vocabulary), vocabulary)
     decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return both.select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(decimal, 256).alias("ids_sha256"),
