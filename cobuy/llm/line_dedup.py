@@ -62,6 +62,16 @@ def stretches(line: Column, width: Callable[[Column], Column]) -> Column:
     return F.concat(of(0), of(1))
 
 
+def half_keys(line: Column) -> Column:
+    """Hashed keys of each half of a line, for partners of the same length and of one less or more."""
+    keys = []
+    for longer in (0, 1):
+        size = F.char_length(line) - longer
+        half = F.shiftright(size + 1, 1)
+        keys += [F.xxhash64(size, F.lit(0), F.substr(line, F.lit(1), half)), F.xxhash64(size, F.lit(1), F.substr(line, F.char_length(line) - size + half + 1))]
+    return F.array(*keys)
+
+
 def variants(key: Column, longer: Column, inner: Column) -> Column:
     """Hashed keys under which the stretch meets its partners.
 
@@ -105,8 +115,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` of each line that goes, and ``near``, the place of the earlier line it repeats."""
-    halves = F.transform(stretches(F.col("line"), lambda size: F.ceil(size / 2)), lambda x: x["key"])
-    halves = F.when(F.char_length("line") >= SHORTEST, halves).otherwise(F.array().cast("array<bigint>"))
+    halves = F.when(F.char_length("line") >= SHORTEST, half_keys(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
     digest = [F.xxhash64("line").alias("a"), F.xxhash64(F.lit("line"), "line").alias("b")]
     rows = saved(lines(docs).select(*PLACE, *digest, halves.alias("halves")), "lines")
     distinct = saved(rows.groupBy("a", "b").agg(F.min(F.struct(*PLACE)).alias("first"), F.first("halves").alias("halves")).select("a", "b", "first.*", "halves"), "distinct")

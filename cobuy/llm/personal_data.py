@@ -32,7 +32,7 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<start: int, end: int, rule: string, learned: boolean>>"
 WINDOW, STRIDE = 96, 48
 #: Texts from which training windows are taken, at most, and the windows.
-TRAINED_ON, WINDOWS = 4000, 3000
+TRAINED_ON, WINDOWS = 4000, 2000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -185,7 +185,7 @@ class Tagger:
             found[way], found[f"{way}_bias"] = grad, bias
         return float(loss) / n, found
 
-    def train(self, windows: list[str], wanted: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> float:
+    def train(self, windows: list[str], wanted: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.01) -> float:
         """Adam; returns the mean loss of the last epoch."""
         rng, steps, last = np.random.default_rng(2), 0, 0.0
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}

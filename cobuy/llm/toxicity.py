@@ -74,6 +74,14 @@ class Texts:
         ends = np.array([i for i, r in enumerate(runs) if r == "\0"][:-1:GAP], np.int64)
         return cls(words, np.concatenate([[0], ends[:-1] + GAP]).astype(np.int64), ends)
 
+    @classmethod
+    def of_many(cls, texts: list[str], at_once: int = 250) -> Texts:
+        """Like ``of``, with the runs of only a few texts in memory at a time."""
+        parts = [cls.of(texts[i : i + at_once]) for i in range(0, len(texts), at_once)]
+        words = [p.words[: p.ends[-1] + GAP] for p in parts]
+        before = np.cumsum([0, *map(len, words)])
+        return cls(np.concatenate([*words, [0]]).astype(np.uint32), *(np.concatenate([getattr(p, k) + b for p, b in zip(parts, before)]) for k in ("starts", "ends")))
+
     def take(self, chosen: np.ndarray) -> Texts:
         sizes = self.ends[chosen] - self.starts[chosen]
         ends = np.cumsum(sizes + GAP) - GAP
@@ -224,7 +232,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINED_ON, longest: i
     kept = np.arange(len(toxic)) % 4 == 3
     if len(set(toxic[~kept].tolist())) < 2 or not kept.any():
         return None
-    texts, network = Texts.of(rows["text"].to_pylist()[:most]), Network()
+    texts, network = Texts.of_many(rows["text"].to_pylist()[:most]), Network()
     network.train(texts.take(np.flatnonzero(~kept)), toxic[~kept])
     network.calibrate(texts.take(np.flatnonzero(kept)), toxic[kept])
     return network
