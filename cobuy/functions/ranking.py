@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobuy.sources.tables import cut_lineage
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -31,22 +33,24 @@ def _partition_count(df: DataFrame) -> int:
 
 
 def global_rank(
-    df: DataFrame, order: Sequence[Column], name: str = "rank", num_partitions: int | None = None
+    df: DataFrame, order: Sequence[Column], name: str = "rank", num_partitions: int | None = None, kind: str = "int"
 ) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, computed in parallel.
 
-    Rows are range-partitioned on the order with an explicit partition count
-    (so adaptive execution keeps the layout), sorted within each partition and
-    given a monotonically increasing id, whose high bits are the partition and
-    low bits the position inside it. A tiny per-partition count gives each
-    partition its offset. ``order`` must be total for ranks to be unique.
-    ``num_partitions`` overrides the size-based partition count.
+    Rows are range-partitioned on the order, sorted within each partition and
+    given an id whose high bits are the partition and low bits the position
+    inside it. A per-partition count gives each partition its offset. The rows
+    with their ids are saved first: range bounds come from a sample, so rows
+    and offsets must stem from one and the same evaluation. ``order`` must be
+    total for ranks to be unique. ``num_partitions`` overrides the size-based
+    partition count, and ``kind`` is the type of the rank; counting is in bigint.
     """
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(num_partitions or _partition_count(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("__row_id", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__row_id", _LOCAL_BITS))
+        .withColumn("__part", F.shiftright("__row_id", _LOCAL_BITS)),
+        "rank",
     )
     offsets = (
         ranged.groupBy("__part")
@@ -58,12 +62,8 @@ def global_rank(
         .select("__part", F.coalesce("__offset", F.lit(0)).alias("__offset"))
     )
     cols = [c for c in df.columns if c != name]
-    return ranged.join(F.broadcast(offsets), "__part").select(
-        (F.col("__offset") + F.col("__row_id").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1))
-        .cast("int")
-        .alias(name),
-        *cols,
-    )
+    position = F.col("__offset") + F.col("__row_id").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1)
+    return ranged.join(F.broadcast(offsets), "__part").select(position.cast(kind).alias(name), *cols)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.functions.exprs import not_blank
-from cobuy.functions.ranking import one_row
 from cobuy.operators.clean import lines_by_transaction, survivors_of
 
 
@@ -65,13 +64,13 @@ def basket_stats_from_baskets(baskets_df: DataFrame) -> DataFrame:
     """``basket_stats`` read off baskets already built: their number and distinct items.
 
     A basket's items are the distinct surviving names of its transaction, so
-    the union of all items is the set of names among clean lines.
+    the union of all items is the set of names among clean lines. No basket is
+    empty, so those at the first position count the baskets in the same pass.
     """
-    n = baskets_df.agg(F.count(F.lit(1)).cast("long").alias("num_transactions"))
-    names = baskets_df.select(F.explode("items").alias("name")).agg(
-        F.count_distinct("name").cast("long").alias("num_unique_products")
+    return baskets_df.select(F.posexplode("items").alias("at", "name")).agg(
+        F.count_if(F.col("at") == 0).cast("long").alias("num_transactions"),
+        F.count_distinct("name").cast("long").alias("num_unique_products"),
     )
-    return one_row(n, names)
 
 
 def clean_order_baskets(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,16 +38,16 @@ def approx_overview(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def item_frequencies(baskets: DataFrame, n: int, min_share: float = 0.01) -> DataFrame:
-    """Names held by at least ``min_share`` of the ``n`` baskets, with their share.
+def item_frequencies(baskets: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Names held by at least ``min_share`` of the baskets, with their share.
 
     A single pass over exploded baskets; the hash aggregate keeps one counter
     per distinct name in each task, so memory is bounded by the vocabulary,
     not by the data, and counts are exact.
     """
-    counts = baskets.select(F.explode("items").alias("product_name")).groupBy("product_name").agg(
-        F.count(F.lit(1)).alias("freq")
-    )
-    return counts.select("product_name", (F.col("freq") / F.lit(n)).alias("est_support")).filter(
-        F.col("est_support") >= F.lit(float(min_share))
+    counts = baskets.select(F.posexplode("items").alias("at", "product_name")).groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("freq"), F.count_if(F.col("at") == 0).alias("first")
     )
+    # Every basket has one item at its first position. One row per name reaches the window.
+    share = F.col("freq") / F.sum("first").over(Window.partitionBy())
+    return counts.select("product_name", share.alias("est_support")).filter(F.col("est_support") >= F.lit(float(min_share)))

@@ -5,18 +5,19 @@ subsets of a basket: each basket is sent once per item partition as a
 conditional transaction, and each partition grows its own FP-tree. Rules are
 then derived from the itemsets with DataFrame joins, so they stay distributed.
 
-Grouped mining (one rule set per month, weekday or data slice) runs as a
-single FP-growth fit: every item is prefixed with its basket's group key, so
-itemsets never mix groups. The fit uses the smallest group's count bound and
-each group's own bound ``ceil(min_support * N_g)`` is applied afterwards,
-which is exact because support is anti-monotone.
+Grouped mining (one rule set per month, weekday or data slice) fits each group
+at its own bound ``ceil(min_support * N_g)``, so a group of few baskets costs no
+more than it would alone.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
@@ -25,11 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from cobuy.functions.errors import check_thresholds
+from cobuy.sources.tables import cut_lineage
 
-# Joins a group key to an item name inside grouped mining; never in a key.
-_GROUP_MARK = "\u0001"
-# Joins the parts of a composite group key.
-_KEY_JOIN = "\u0002"
 
 
 @dataclass
@@ -38,7 +36,7 @@ class MinedItemsets:
 
     ``itemsets`` has the group columns, ``items`` (sorted) and ``freq``;
     ``counts`` has the group columns, ``n`` (baskets) and ``min_count``.
-    Both are persisted until ``unpersist`` is called.
+    The itemsets are saved in the session's shared folder.
     """
 
     itemsets: DataFrame
@@ -46,12 +44,6 @@ class MinedItemsets:
     group_cols: list[str]
     min_support: float
     total: int = 0
-    _held: list[DataFrame] = field(default_factory=list)
-
-    def unpersist(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
 
     def with_n(self, df: DataFrame) -> DataFrame:
         """Attach the basket count ``n`` of each row's group.
@@ -60,7 +52,7 @@ class MinedItemsets:
         per-group counts, one row per group.
         """
         if self.group_cols:
-            return df.join(F.broadcast(self.counts.select(*self.group_cols, "n")), self.group_cols)
+            return df.join(self.counts.select(*self.group_cols, "n"), self.group_cols)
         return df.withColumn("n", F.lit(self.total).cast("long"))
 
 
@@ -70,10 +62,6 @@ def _fp_partitions(df: DataFrame) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def _group_key(group_cols: Sequence[str]):
-    return F.concat_ws(_KEY_JOIN, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in group_cols])
-
-
 def _empty_itemsets(spark, group_schema: list[StructField]) -> DataFrame:
     schema = StructType(group_schema + [StructField("items", ArrayType(StringType())), StructField("freq", LongType())])
     return spark.createDataFrame([], schema)
@@ -90,8 +78,10 @@ def mine_itemsets(
     """Every itemset contained in at least ``ceil(min_support * N)`` baskets.
 
     ``baskets`` holds one row per basket with distinct items. With
-    ``group_cols`` the bound and N are taken per group. Only the per-group
-    basket counts are collected to the driver.
+    ``group_cols`` the bound and N are taken per group, and each group is a fit
+    of its own, so one small group cannot lower the bound of the others. Group
+    by columns of few values, such as months. Only the per-group basket counts
+    are collected to the driver.
     """
     check_thresholds(min_support, 0.0)
     group_cols = list(group_cols)
@@ -119,28 +109,18 @@ def mine_itemsets(
 
     parts = num_partitions or _fp_partitions(source)
     if group_cols:
-        lowest = min(r["min_count"] for r in count_rows if r["n"] > 0)
-        fit_support = (max(lowest, 1) - 0.5) / total
-        keyed = source.withColumn("__gkey", _group_key(group_cols))
-        prefixed = keyed.select(
-            F.transform("items", lambda x: F.concat(F.col("__gkey"), F.lit(_GROUP_MARK), x)).alias("items")
-        )
-        model = FPGrowth(itemsCol="items", minSupport=fit_support, minConfidence=0.0, numPartitions=parts).fit(prefixed)
-        raw = model.freqItemsets
-        key = F.substring_index(F.col("items")[0], _GROUP_MARK, 1)
-        decoded = raw.select(
-            key.alias("__gkey"),
-            F.array_sort(
-                F.transform("items", lambda x: F.substring(x, F.length(key) + 2, 1 << 30))
-            ).alias("items"),
-            F.col("freq").cast("long").alias("freq"),
-        )
-        keyed_counts = counts.withColumn("__gkey", _group_key(group_cols))
-        itemsets = (
-            decoded.join(F.broadcast(keyed_counts), "__gkey")
-            .filter(F.col("freq") >= F.col("min_count"))
-            .select(*group_cols, "items", "freq")
-        )
+
+        def fit(row) -> DataFrame:
+            same = [F.col(c).eqNullSafe(F.lit(row[c])) for c in group_cols]
+            support = (max(row["min_count"], 1) - 0.5) / row["n"]
+            model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=0.0, numPartitions=parts).fit(
+                source.filter(reduce(and_, same)).select("items")
+            )
+            group = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in group_schema]
+            return model.freqItemsets.select(*group, F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+
+        with ThreadPoolExecutor(4) as pool:
+            itemsets = reduce(DataFrame.unionByName, pool.map(fit, [r for r in count_rows if r["n"] > 0]))
     else:
         model = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=0.0, numPartitions=parts).fit(
             source
@@ -149,11 +129,10 @@ def mine_itemsets(
             F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
         )
 
-    itemsets = itemsets.persist(StorageLevel.MEMORY_AND_DISK)
-    itemsets.count()
+    itemsets = cut_lineage(itemsets, "itemsets")
     for df in held:
         df.unpersist()
-    return MinedItemsets(itemsets, counts, group_cols, min_support, total, [itemsets])
+    return MinedItemsets(itemsets, counts, group_cols, min_support, total)
 
 
 def frequent_itemsets(mined: MinedItemsets) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cobuy.functions.exprs import label
 from cobuy.functions.ranking import global_rank
+from cobuy.sources.tables import cut_lineage
 
 # Baskets above which a customer's sequence takes the distributed path.
 HOT_BASKETS = 2000
@@ -58,6 +59,7 @@ def _hot_containment(hot: DataFrame, patterns: DataFrame, chunk: int) -> DataFra
         hot.select("customer_id", "timestamp", "transaction_id", "items"),
         [F.col("customer_id"), F.col("timestamp"), F.col("transaction_id")],
         name="pos",
+        kind="long",
     )
     elems = patterns.select("pattern_id", F.posexplode("pattern").alias("k", "set"))
     sets = global_rank(elems.select("set").distinct(), [label("set")], name="set_id")
@@ -154,9 +156,10 @@ def purchase_sequences(
     if c == 0:
         return spark.createDataFrame([], out_schema)
     t = math.ceil(float(min_support) * c)
-    hot_ids = sizes.filter(F.col("n") > hot_baskets).select("customer_id") if h and t - h >= 1 else None
-    if hot_ids is None:
-        h = 0
+    # Candidates come from the other customers, so fewer than t may be hot; the longest histories come first.
+    h = min(h, t - 1)
+    longest = [F.col("n").desc(), F.col("customer_id")]
+    hot_ids = cut_lineage(sizes.filter(F.col("n") > hot_baskets).orderBy(*longest).limit(h).select("customer_id"), "hot") if h else None
     regular = b.join(hot_ids, "customer_id", "left_anti") if h else b
     c_reg = c - h
     min_count = max(t - h, 1)

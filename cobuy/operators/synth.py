@@ -61,7 +61,7 @@ def sample_baskets(spark: SparkSession, catalog: DataFrame, n: int = 10000, seed
     )
     named = picks.join(idx, "idx")
     return named.groupBy("tno").agg(F.array_sort(F.collect_list("product_name")).alias("base_items")).select(
-        F.concat(F.lit("T"), F.lpad(F.col("tno").cast("string"), 8, "0")).alias("transaction_id"), "base_items"
+        F.format_string("T%08d", F.col("tno")).alias("transaction_id"), "base_items"
     )
 
 
@@ -103,7 +103,7 @@ def generate_line_items(baskets: DataFrame, catalog: DataFrame, n: int, seed: in
     )
     return lines.join(per_name, "product_name").select(
         "transaction_id",
-        F.concat(F.lit("C"), F.lpad(cust.cast("string"), 6, "0")).alias("customer_id"),
+        F.format_string("C%06d", cust).alias("customer_id"),
         F.timestamp_add("SECOND", second, F.lit(TIME_START).cast("timestamp_ntz")).alias("timestamp"),
         F.col("p.product_id").alias("product_id"),
         "product_name",
@@ -150,7 +150,7 @@ def inject_noise(lines: DataFrame, seed: int = 42, rate: float = NOISE_RATE) ->
     bounds = {p: _kth_smallest(allrows, order(p), k) for p in ("name", "quantity", "price")}
     bad_qty = F.element_at(
         F.array(*[F.lit(v) for v in BAD_QUANTITIES]),
-        hash_int(1, len(BAD_QUANTITIES), F.lit(seed), key, F.lit("bad_quantity")),
+        hash_int(1, len(BAD_QUANTITIES), F.lit(seed), F.lit("bad_quantity")),  # one value for all spoiled rows
     )
     changed = {
         "product_name": F.when(_at_most(order("name"), bounds["name"]), F.lit(None).cast("string")),

@@ -3,16 +3,14 @@
 ``run_analysis`` is the batch job a data team schedules: it checks the
 thresholds before reading anything, validates the line items, cleans and
 groups them, mines itemsets and rules, builds the insight feed and the
-evaluation summary, and saves all of them, each replaced whole. Baskets and
-itemsets are persisted while in use; saved outputs are staged first so a
-failed run never leaves a half-written result in place of a complete one.
+evaluation summary, and publishes all of them together. A failed run leaves the
+outputs of the run before as they are.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cobuy.functions.errors import check_thresholds
 from cobuy.functions.exprs import itemset_order
@@ -46,24 +44,28 @@ def run_mining(
     baskets, mined = _mine_lines(lines, min_support)
     itemsets = global_rank(M.frequent_itemsets(mined), itemset_order())
     rules = retail.ranked_rules(M.association_rules(mined, min_confidence))
-    RS.write_results({"itemsets": itemsets, "rules": rules}, out_dir)
+    run_dir = RS.new_run(out_dir)
+    RS.write_results({"itemsets": itemsets, "rules": rules}, run_dir)
+    RS.publish(spark, run_dir)
     baskets.unpersist()
-    mined.unpersist()
-    return RS.read_result(spark, out_dir, "rules")
+    return RS.read_result(spark, out_dir, "rules", empty_ok=True)
 
 
 def run_insights(spark: SparkSession, results_dir: str, catalog: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Insight feed from saved itemsets and rules, saved back; no mining.
 
     Raises ``MissingResultError`` naming the file when a saved result is
-    missing or empty. Prints nothing; the rows per type are available from
-    ``insight_counts`` on the returned feed.
+    missing or empty. The rows per insight type are saved beside the feed, as
+    ``insight_counts``.
     """
     itemsets = RS.read_result(spark, results_dir, "itemsets")
     rules = RS.read_result(spark, results_dir, "rules")
     feed = I.insight_feed(itemsets, rules, catalog)
-    RS.write_results({"insights": feed}, out_dir or results_dir)
-    return RS.read_result(spark, out_dir or results_dir, "insights")
+    target = out_dir or RS.current_run(spark, results_dir)
+    RS.write_results({"insights": feed}, target)
+    saved = RS.read_result(spark, target, "insights", empty_ok=True)
+    I.insight_counts(saved).write.mode("overwrite").parquet(f"{target.rstrip('/')}/insight_counts")
+    return saved
 
 
 def run_analysis(
@@ -77,8 +79,9 @@ def run_analysis(
     """The whole batch job; returns the evaluation summary row read back from disk.
 
     Outputs under ``out_dir``: ``itemsets``, ``rules``, ``insights`` (Parquet)
-    and ``summary`` (JSON). With no rules the feed is written empty with its
-    columns. A rerun gives the same outputs.
+    and ``summary`` (JSON), in a folder of their own that becomes the current run
+    once all are complete; until then readers see the run before. With no rules
+    the feed is written empty with its columns. A rerun gives the same outputs.
     """
     check_thresholds(min_support, min_confidence)
     lines = C.check_line_items(read_line_table(spark, lines_path))
@@ -88,13 +91,14 @@ def run_analysis(
     itemsets = global_rank(itemsets_plain, itemset_order())
     rules = retail.ranked_rules(rules_raw)
     feed = I.insight_feed(itemsets_plain, rules_raw, catalog)
-    RS.write_results({"itemsets": itemsets, "rules": rules, "insights": feed}, out_dir)
+    run_dir = RS.new_run(out_dir)
+    RS.write_results({"itemsets": itemsets, "rules": rules, "insights": feed}, run_dir)
     summary = retail.summary_row(lines, baskets, mined, rules_raw, min_support, min_confidence)
-    RS.write_summary(summary, f"{out_dir.rstrip('/')}/summary")
+    RS.write_summary(summary, f"{run_dir}/summary")
+    RS.publish(spark, run_dir)
     rules_raw.unpersist()
     baskets.unpersist()
-    mined.unpersist()
-    return RS.read_summary(spark, f"{out_dir.rstrip('/')}/summary")
+    return RS.read_summary(spark, f"{run_dir}/summary")
 
 
 # ------------------------------------------------------------ data-folder entry points
@@ -145,10 +149,6 @@ def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_summary(spark, data_dir)
 
 
-def insight_rows_by_type(feed: DataFrame) -> DataFrame:
-    return I.insight_counts(feed).orderBy(F.col("insight_type"))
-
-
 def run_quarantine(spark: SparkSession, lines: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
     """Split line items: invalid rows with their reason to one table, clean lines to another.
 

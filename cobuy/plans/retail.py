@@ -10,9 +10,6 @@ is a lazy plan over those itemsets.
 
 from __future__ import annotations
 
-import threading
-from collections import OrderedDict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,46 +29,6 @@ MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.2
 TOP_N = 15
 
-# Mined itemsets are reused across reports on the same folder and session.
-_MINED: OrderedDict = OrderedDict()
-_MINED_LOCK = threading.Lock()
-_MINED_KEEP = 6
-
-
-def _release(mined: M.MinedItemsets) -> None:
-    """Unpersist a memoised result; one from a stopped session is simply dropped."""
-    try:
-        mined.unpersist()
-    except Exception:
-        mined._held.clear()
-
-
-def _memo_mine(spark: SparkSession, key: tuple, build) -> M.MinedItemsets:
-    """Mine once per (session, folder, parameters); later reports reuse the persisted itemsets."""
-    full = (id(spark), spark.sparkContext.applicationId, *key)
-    with _MINED_LOCK:
-        if full in _MINED:
-            _MINED.move_to_end(full)
-            return _MINED[full]
-        stale = [k for k in _MINED if k[1] != full[1]]
-        for k in stale:
-            _release(_MINED.pop(k))
-    mined = build()
-    with _MINED_LOCK:
-        _MINED[full] = mined
-        while len(_MINED) > _MINED_KEEP:
-            _, old = _MINED.popitem(last=False)
-            _release(old)
-    return mined
-
-
-def clear_cache() -> None:
-    """Release every memoised mining result of this process."""
-    with _MINED_LOCK:
-        while _MINED:
-            _, old = _MINED.popitem(last=False)
-            _release(old)
-
 
 # ---------------------------------------------------------------- inputs
 
@@ -86,9 +43,7 @@ def till_baskets(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
 
 def mined(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> M.MinedItemsets:
     check_thresholds(min_support, 0.0)
-    return _memo_mine(
-        spark, ("till", data_dir, float(min_support)), lambda: M.mine_itemsets(till_baskets(spark, data_dir), min_support)
-    )
+    return M.mine_itemsets(till_baskets(spark, data_dir), min_support)
 
 
 def itemsets_table(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -184,11 +139,7 @@ def mine_order_baskets(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     check_thresholds(min_support, min_confidence)
-    m = _memo_mine(
-        spark,
-        ("orders", data_dir, float(min_support)),
-        lambda: M.mine_itemsets(order_basket_table(spark, data_dir), min_support),
-    )
+    m = M.mine_itemsets(order_basket_table(spark, data_dir), min_support)
     return ranked_rules(M.association_rules(m, min_confidence))
 
 
@@ -198,14 +149,8 @@ def combined_channel_rules(
     """Rules over till baskets and online orders pooled (their ids never collide)."""
     check_thresholds(min_support, min_confidence)
 
-    def build():
-        pooled = till_baskets(spark, data_dir).select("items").unionByName(
-            order_basket_table(spark, data_dir).select("items")
-        )
-        return M.mine_itemsets(pooled, min_support)
-
-    m = _memo_mine(spark, ("pooled", data_dir, float(min_support)), build)
-    return ranked_rules(M.association_rules(m, min_confidence))
+    pooled = till_baskets(spark, data_dir).select("items").unionByName(order_basket_table(spark, data_dir).select("items"))
+    return ranked_rules(M.association_rules(M.mine_itemsets(pooled, min_support), min_confidence))
 
 
 def rules_by_channel(
@@ -219,11 +164,7 @@ def rules_by_channel(
     """
     check_thresholds(min_support, min_confidence)
     till = rules_table(spark, data_dir, min_support, min_confidence)
-    orders = _memo_mine(
-        spark,
-        ("orders", data_dir, float(min_support)),
-        lambda: M.mine_itemsets(order_basket_table(spark, data_dir), min_support),
-    )
+    orders = M.mine_itemsets(order_basket_table(spark, data_dir), min_support)
     online = M.association_rules(orders, min_confidence)
     joined = till.select(
         "antecedent", "consequent", F.col("confidence").alias("till_confidence"), F.col("lift").alias("till_lift")
@@ -269,7 +210,8 @@ def category_lift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.insight_feed(itemsets_table(spark, data_dir), rules_table(spark, data_dir), T.catalog(spark, data_dir), TOP_N)
+    m = mined(spark, data_dir)
+    return I.insight_feed(M.frequent_itemsets(m), M.association_rules(m, MIN_CONFIDENCE), T.catalog(spark, data_dir), TOP_N)
 
 
 def insight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,10 +238,11 @@ def _count_frame(df: DataFrame, name: str) -> DataFrame:
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = mined(spark, data_dir)
     return E.overview(
         T.line_items(spark, data_dir),
-        _count_frame(mined(spark, data_dir).itemsets, "num_itemsets"),
-        _count_frame(rules_table(spark, data_dir), "num_rules"),
+        _count_frame(m.itemsets, "num_itemsets"),
+        _count_frame(M.association_rules(m, MIN_CONFIDENCE), "num_rules"),
     )
 
 
@@ -343,10 +286,11 @@ def searchable_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairings(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
     """Pairings of ``product``, or of the most frequent single product."""
-    rules = rules_table(spark, data_dir)
+    m = mined(spark, data_dir)
+    rules = M.association_rules(m, MIN_CONFIDENCE)
     if product is not None:
         return E.product_pairings(rules, product, 10)
-    return E.product_pairings_for_top_product(rules, itemsets_table(spark, data_dir), 10)
+    return E.product_pairings_for_top_product(rules, M.frequent_itemsets(m), 10)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,12 +298,15 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.checkout_recommendations(till_baskets(spark, data_dir), rules_table(spark, data_dir), 3)
+    b = T.cut_lineage(till_baskets(spark, data_dir), "baskets")
+    rules = M.association_rules(M.mine_itemsets(b, MIN_SUPPORT, persist_input=False), MIN_CONFIDENCE)
+    return R.checkout_recommendations(b, rules, 3)
 
 
 def seed_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = mined(spark, data_dir)
-    return R.seed_recovery(till_baskets(spark, data_dir), T.seeds(spark, data_dir), rules_table(spark, data_dir), m.total)
+    b = T.cut_lineage(till_baskets(spark, data_dir), "baskets")
+    m = M.mine_itemsets(b, MIN_SUPPORT, persist_input=False)
+    return R.seed_recovery(b, T.seeds(spark, data_dir), M.association_rules(m, MIN_CONFIDENCE), m.total)
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
@@ -367,7 +314,7 @@ def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float =
     from cobuy.operators.sequences import purchase_sequences as mine_sequences
 
     b = till_baskets(spark, data_dir, keep=("timestamp", "customer_id"))
-    return mine_sequences(b, min_support, 3)
+    return mine_sequences(T.cut_lineage(b, "baskets"), min_support, 3)
 
 
 # ---------------------------------------------------------------- summaries
@@ -379,9 +326,9 @@ def evaluation_summary(
     """Parameters, dataset counts, pattern counts and rule quality in one row."""
     check_thresholds(min_support, min_confidence)
     raw = T.line_items(spark, data_dir)
-    m = mined(spark, data_dir, min_support)
-    rules = M.association_rules(m, min_confidence)
-    return summary_row(raw, till_baskets(spark, data_dir), m, rules, min_support, min_confidence)
+    b = T.cut_lineage(till_baskets(spark, data_dir), "baskets")
+    m = M.mine_itemsets(b, min_support, persist_input=False)
+    return summary_row(raw, b, m, M.association_rules(m, min_confidence), min_support, min_confidence)
 
 
 def summary_row(
@@ -410,8 +357,7 @@ def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = till_baskets(spark, data_dir)
-    return CAT.item_frequencies(b, b.count(), 0.01)
+    return CAT.item_frequencies(till_baskets(spark, data_dir), 0.01)
 
 
 def sampled_rules(
@@ -432,9 +378,7 @@ def sampled_rules(
 
     check_thresholds(min_support, min_confidence)
     sample = till_baskets(spark, data_dir).filter(hash_unit(F.lit(seed), "transaction_id") < F.lit(float(fraction)))
-    m = _memo_mine(
-        spark, ("sample", data_dir, float(fraction), int(seed), float(min_support)), lambda: M.mine_itemsets(sample, min_support)
-    )
+    m = M.mine_itemsets(sample, min_support)
     rules = ranked_rules(M.association_rules(m, min_confidence))
     return rules.withColumn("sample_fraction", F.lit(float(fraction))).withColumn(
         "sample_baskets", F.lit(m.total).cast("long")

@@ -1,9 +1,8 @@
 """Rules per segment of the data: month, weekday, growing slices, threshold grids.
 
-Every segmented analysis is one grouped FP-growth fit (see
-``cobuy.operators.mining``): baskets carry a segment key, each segment keeps
-its own basket count N and bound ``ceil(min_support * N)``, and no segment
-is mined in a driver-side loop.
+Baskets carry a segment key and are grouped once; each segment is then mined
+with its own basket count N and bound ``ceil(min_support * N)`` (see
+``cobuy.operators.mining``).
 """
 
 from __future__ import annotations
@@ -27,29 +26,19 @@ def _timed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets_from_lines(T.line_items(spark, data_dir), keep=("timestamp",))
 
 
-def segment_rules(
-    baskets: DataFrame, segment: str, min_support: float, min_confidence: float
-) -> tuple[DataFrame, M.MinedItemsets]:
-    """Rules mined within each value of ``segment``, ranked in rule order per segment."""
-    check_thresholds(min_support, min_confidence)
-    mined = M.mine_itemsets(baskets, min_support, group_cols=[segment])
-    rules = M.association_rules(mined, min_confidence)
-    return rank_per_group(rules, [segment], rule_order()), mined
-
-
 def _month_mined(spark: SparkSession, data_dir: str, min_support: float) -> M.MinedItemsets:
-    def build():
-        b = _timed_baskets(spark, data_dir).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
-        return M.mine_itemsets(b, min_support, group_cols=["month"])
-
-    return retail._memo_mine(spark, ("month", data_dir, float(min_support)), build)
+    b = _timed_baskets(spark, data_dir).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
+    return M.mine_itemsets(b, min_support, group_cols=["month"])
 
 
 def rules_by_month(
     spark: SparkSession, data_dir: str, min_support: float = 0.02, min_confidence: float = retail.MIN_CONFIDENCE
 ) -> DataFrame:
     """Rules per purchase month (yyyy-MM of the transaction time)."""
-    mined = _month_mined(spark, data_dir, min_support)
+    return _month_rules(_month_mined(spark, data_dir, min_support), min_confidence)
+
+
+def _month_rules(mined: M.MinedItemsets, min_confidence: float) -> DataFrame:
     rules = M.association_rules(mined, min_confidence)
     return rank_per_group(rules, ["month"], rule_order()).select("month", "rank", *RULE_COLUMNS)
 
@@ -58,13 +47,8 @@ def rules_by_weekday(
     spark: SparkSession, data_dir: str, min_support: float = retail.MIN_SUPPORT, min_confidence: float = retail.MIN_CONFIDENCE
 ) -> DataFrame:
     """Rules per purchase weekday, 1 = Monday through 7 = Sunday."""
-    def build():
-        b = _timed_baskets(spark, data_dir).withColumn(
-            "weekday", ((F.dayofweek("timestamp") + 5) % 7 + 1).cast("int")
-        )
-        return M.mine_itemsets(b, min_support, group_cols=["weekday"])
-
-    mined = retail._memo_mine(spark, ("weekday", data_dir, float(min_support)), build)
+    b = _timed_baskets(spark, data_dir).withColumn("weekday", ((F.dayofweek("timestamp") + 5) % 7 + 1).cast("int"))
+    mined = M.mine_itemsets(b, min_support, group_cols=["weekday"])
     rules = M.association_rules(mined, min_confidence)
     return rank_per_group(rules, ["weekday"], rule_order()).select("weekday", "rank", *RULE_COLUMNS)
 
@@ -76,8 +60,8 @@ def rule_drift(spark: SparkSession, data_dir: str, min_support: float = 0.02, mi
     to this month's on (month, antecedent, consequent) with a full outer
     join; only months whose previous calendar month has baskets are kept.
     """
-    by_month = rules_by_month(spark, data_dir, min_support, min_confidence)
     mined = _month_mined(spark, data_dir, min_support)
+    by_month = _month_rules(mined, min_confidence)
     months = mined.counts.filter(F.col("n") > 0).select("month")
     next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1), "yyyy-MM")
     curr = by_month.select("month", "antecedent", "consequent", F.col("lift").alias("lift_curr"))
@@ -136,9 +120,9 @@ def scale_profile(
     rules = M.association_rules(mined, min_confidence).groupBy("months").agg(
         F.count(F.lit(1)).cast("long").alias("num_association_rules")
     )
-    grid = raw_counts.select("months")
+    grid = spark.createDataFrame([(k,) for k in sizes], "months int")
     out = (
-        grid.join(raw_counts, "months")
+        grid.join(raw_counts, "months", "left")
         .join(mined.counts.select("months", F.col("n").alias("num_transactions")), "months", "left")
         .join(names, "months", "left")
         .join(sets, "months", "left")
@@ -147,7 +131,7 @@ def scale_profile(
     zero = F.lit(0).cast("long")
     return out.select(
         F.col("months").cast("int").alias("months"),
-        "raw_row_count",
+        F.coalesce("raw_row_count", zero).alias("raw_row_count"),
         F.coalesce("num_transactions", zero).alias("num_transactions"),
         F.coalesce("num_unique_products", zero).alias("num_unique_products"),
         F.coalesce("num_frequent_itemsets", zero).alias("num_frequent_itemsets"),

@@ -7,6 +7,7 @@ joined with ', '. The summary is a nested JSON document with explicit nulls.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,9 @@ from cobuy.sources.lines import CSV_OPTIONS
 
 RESULT_SCHEMAS = {"itemsets": ITEMSET_SCHEMA, "rules": RULE_SCHEMA, "insights": INSIGHT_SCHEMA}
 
+#: Its presence marks a run whose outputs are all written.
+PUBLISHED = "_PUBLISHED"
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -88,14 +92,35 @@ def write_readable_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Reload a saved result with its declared types; missing or empty raises."""
-    path = f"{out_dir.rstrip('/')}/{name}"
+def new_run(out_dir: str) -> str:
+    """A folder for the outputs of one run; readers ignore it until it is published."""
+    return f"{out_dir.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, run_dir: str) -> None:
+    """Make a finished run the current one, by creating one small file in it."""
+    fs, path = _jvm_fs(spark, f"{run_dir}/{PUBLISHED}")
+    fs.create(path, False).close()
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str:
+    """The latest published run under ``out_dir``, or the folder itself if it has none."""
+    fs, path = _jvm_fs(spark, f"{out_dir.rstrip('/')}/run-*/{PUBLISHED}")
+    found = [str(s.getPath().getParent()) for s in fs.globStatus(path) or []]
+    return max(found, default=out_dir.rstrip("/"))
+
+
+def read_result(spark: SparkSession, out_dir: str, name: str, empty_ok: bool = False) -> DataFrame:
+    """Reload a saved result of the current run with its declared types.
+
+    A missing result raises, and so does an empty one unless ``empty_ok``.
+    """
+    path = f"{current_run(spark, out_dir)}/{name}"
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingResultError(f"saved {name} not found at {path}") from exc
-    if df.isEmpty():
+    if not empty_ok and df.isEmpty():
         raise MissingResultError(f"saved {name} at {path} is empty")
     return conform(df, RESULT_SCHEMAS[name])
 

@@ -167,7 +167,6 @@ def run_stream_rules_refresh(
         mined = M.mine_itemsets(current, min_support)
         rules = global_rank(M.association_rules(mined, min_confidence).select(*RULE_COLUMNS), rule_order())
         rules.write.mode("overwrite").parquet(f"{out_dir}/rules")
-        mined.unpersist()
 
     _run(state.writeStream.outputMode("update").foreachBatch(refresh), checkpoint, "stream_rules_refresh")
 

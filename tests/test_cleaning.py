@@ -27,22 +27,22 @@ def lines(spark, rows):
     return spark.createDataFrame(full, LINE_ITEM_SCHEMA)
 
 
-# Made-up till lines for the test: four baskets of bread, butter, milk and tea with dirt.
+# Made-up till lines for the test: four baskets of lamps, quilts, vases and a rug with dirt.
 HAND_ROWS = [
-    ("T1", "P1", "Bread", 1, 4.0),
-    ("T1", "P2", "Butter", 2, 5.5),
-    ("T1", "P3", "Milk", 1, 2.8),
-    ("T1", "P1", "Bread", 1, 4.0),
-    ("T2", "P1", "Bread", 3, 4.0),
-    ("T2", "P2", "Butter", 1, 5.5),
-    ("T3", "P1", "Bread", 1, 4.0),
-    ("T3", "P3", "Milk", 1, 2.8),
-    ("T3", "P2", "Butter", 0, 5.5),
-    ("T4", "P4", "Tea", 1, 9.0),
-    ("T4", "P2", "Butter", 1, -5.5),
-    (None, "P1", "Bread", 1, 4.0),
-    (" ", "P2", "Butter", 1, 5.5),
-    ("T5", "P3", None, 1, 2.8),
+    ("T1", "P1", "Lamp", 1, 31.5),
+    ("T1", "P2", "Quilt", 2, 12.25),
+    ("T1", "P3", "Vase", 1, 7.4),
+    ("T1", "P1", "Lamp", 1, 31.5),
+    ("T2", "P1", "Lamp", 3, 31.5),
+    ("T2", "P2", "Quilt", 1, 12.25),
+    ("T3", "P1", "Lamp", 1, 31.5),
+    ("T3", "P3", "Vase", 1, 7.4),
+    ("T3", "P2", "Quilt", 0, 12.25),
+    ("T4", "P4", "Rug", 1, 58.0),
+    ("T4", "P2", "Quilt", 1, -12.25),
+    (None, "P1", "Lamp", 1, 31.5),
+    (" ", "P2", "Quilt", 1, 12.25),
+    ("T5", "P3", None, 1, 7.4),
 ]
 
 
@@ -63,19 +63,18 @@ def test_baskets_and_rules_by_hand(spark):
     df = lines(spark, HAND_ROWS)
     b = B.baskets_from_lines(df)
     got = {r["transaction_id"]: r["items"] for r in b.collect()}
-    assert got == {"T1": ["Bread", "Butter", "Milk"], "T2": ["Bread", "Butter"], "T3": ["Bread", "Milk"], "T4": ["Tea"]}
+    assert got == {"T1": ["Lamp", "Quilt", "Vase"], "T2": ["Lamp", "Quilt"], "T3": ["Lamp", "Vase"], "T4": ["Rug"]}
     assert {r["transaction_id"]: r["items"] for r in B.baskets(C.dedup_lines(df)).collect()} == got
     m = M.mine_itemsets(b, 0.5)
     sets = {tuple(r["items"]): r["freq"] for r in m.itemsets.collect()}
-    assert sets == {("Bread",): 3, ("Butter",): 2, ("Milk",): 2, ("Bread", "Butter"): 2, ("Bread", "Milk"): 2}
+    assert sets == {("Lamp",): 3, ("Quilt",): 2, ("Vase",): 2, ("Lamp", "Quilt"): 2, ("Lamp", "Vase"): 2}
     rules = {(tuple(r["antecedent"]), r["consequent"]): r for r in M.association_rules(m, 0.2).collect()}
-    assert set(rules) == {(("Butter",), "Bread"), (("Milk",), "Bread"), (("Bread",), "Butter"), (("Bread",), "Milk")}
-    assert rules[(("Butter",), "Bread")]["confidence"] == 1.0
-    assert rules[(("Bread",), "Milk")]["confidence"] == pytest.approx(2 / 3)
+    assert set(rules) == {(("Quilt",), "Lamp"), (("Vase",), "Lamp"), (("Lamp",), "Quilt"), (("Lamp",), "Vase")}
+    assert rules[(("Quilt",), "Lamp")]["confidence"] == 1.0
+    assert rules[(("Lamp",), "Vase")]["confidence"] == pytest.approx(2 / 3)
     for r in rules.values():
         assert r["support"] == 0.5
         assert r["lift"] == pytest.approx(4 / 3)
-    m.unpersist()
 
 
 def test_category_pairs_by_hand(spark):
@@ -83,24 +82,23 @@ def test_category_pairs_by_hand(spark):
     m = M.mine_itemsets(B.baskets_from_lines(df), 0.5)
     rules = M.association_rules(m, 0.2)
     catalog = spark.createDataFrame(
-        [("P1", "Bread", "Grocery", 4.0), ("P2", "Butter", "Dairy", 5.5), ("P3", "Milk", "Dairy", 2.8), ("P4", "Tea", "Beverages", 9.0)],
+        [("P1", "Lamp", "Lighting", 31.5), ("P2", "Quilt", "Textiles", 12.25), ("P3", "Vase", "Textiles", 7.4), ("P4", "Rug", "Floors", 58.0)],
         "product_id string, product_name string, category string, base_price double",
     )
     pairs = {(r["antecedent_category"], r["consequent_category"]): r["num_rules"] for r in I.category_pairs(rules, catalog).collect()}
-    assert pairs == {("Dairy", "Grocery"): 2, ("Grocery", "Dairy"): 2}
-    m.unpersist()
+    assert pairs == {("Textiles", "Lighting"): 2, ("Lighting", "Textiles"): 2}
 
 
 def test_valid_twin_survives_invalid_one(spark):
-    df = lines(spark, [("T1", "P1", "Bread", 0, 4.0, 0), ("T1", "P1", "Bread", 2, 4.0, 5)])
+    df = lines(spark, [("T1", "P1", "Lamp", 0, 31.5, 0), ("T1", "P1", "Lamp", 2, 31.5, 5)])
     got = C.dedup_lines(df).collect()
     assert len(got) == 1 and got[0]["quantity"] == 2
 
 
 def test_earliest_arrival_survives(spark):
-    df = lines(spark, [("T1", "P1", "Bread ", 1, 4.0, 9), ("T1", "P1", "Bread", 3, 4.0, 1)])
+    df = lines(spark, [("T1", "P1", "Lamp ", 1, 31.5, 9), ("T1", "P1", "Lamp", 3, 31.5, 1)])
     got = C.dedup_lines(df).collect()
-    assert [(r["product_name"], r["quantity"]) for r in got] == [("Bread", 3)]
+    assert [(r["product_name"], r["quantity"]) for r in got] == [("Lamp", 3)]
 
 
 def test_two_ids_one_name_give_one_item(spark):
@@ -115,7 +113,7 @@ def test_name_with_comma_is_one_item(spark):
 
 
 def test_nan_price_is_invalid(spark):
-    df = lines(spark, [("T1", "P1", "Bread", 1, float("nan")), ("T1", "P2", "Milk", 1, 2.0)])
+    df = lines(spark, [("T1", "P1", "Lamp", 1, float("nan")), ("T1", "P2", "Vase", 1, 2.0)])
     assert [r["product_id"] for r in C.dedup_lines(df).collect()] == ["P2"]
     reasons = [r["reason"] for r in C.quarantine_lines(df).collect()]
     assert reasons == ["bad_price"]
@@ -131,7 +129,7 @@ def test_quarantine_takes_first_failed_check(spark):
 
 
 def test_all_invalid_raises(spark):
-    df = lines(spark, [("T1", "P1", "Bread", 0, 4.0)])
+    df = lines(spark, [("T1", "P1", "Lamp", 0, 31.5)])
     with pytest.raises(DatasetError):
         C.check_line_items(df)
 
@@ -211,10 +209,10 @@ def test_filter_counts_wide_matrix_and_types(spark):
     row = filter_rule_counts(rules, 0.015, 0.3, 1.5).first()
     assert (row["shown"], row["total"]) == (1, 2)
     matrix = spark.createDataFrame(
-        [("Dairy", "Grocery", 1.5, 2), ("Grocery", "Dairy", 1.2, 1)],
+        [("Textiles", "Lighting", 1.5, 2), ("Lighting", "Textiles", 1.2, 1)],
         "antecedent_category string, consequent_category string, avg_lift double, num_rules bigint",
     )
     wide = {r["antecedent_category"]: r.asDict() for r in category_lift_wide(matrix).collect()}
-    assert wide["Dairy"]["Grocery"] == 1.5 and wide["Dairy"]["Dairy"] is None
+    assert wide["Textiles"]["Lighting"] == 1.5 and wide["Textiles"]["Textiles"] is None
     feed = spark.createDataFrame([("B", 1), ("A", 1), ("B", 2)], "insight_type string, rank int")
     assert [r["insight_type"] for r in insight_types(feed).collect()] == ["A", "B"]

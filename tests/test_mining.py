@@ -63,7 +63,6 @@ def test_itemsets_and_rules_match_brute_force(spark, seed, support):
     assert got == want
     rules = {(tuple(r["antecedent"]), r["consequent"]): (r["confidence"], r["lift"], r["support"]) for r in M.association_rules(m, 0.3).collect()}
     assert rules == brute_rules(want, n, 0.3)
-    m.unpersist()
 
 
 def test_grouped_mining_equals_mining_each_group(spark):
@@ -78,7 +77,6 @@ def test_grouped_mining_equals_mining_each_group(spark):
         for s, c in brute_force(part, 0.07)[0].items():
             want[(g, s)] = c
     assert got == want
-    grouped.unpersist()
 
 
 def test_rules_match_mllib(spark):
@@ -94,7 +92,6 @@ def test_rules_match_mllib(spark):
     assert set(ours) == set(theirs)
     for k in ours:
         assert ours[k] == pytest.approx(theirs[k], rel=1e-12)
-    m.unpersist()
 
 
 def test_laws(spark):
@@ -112,8 +109,6 @@ def test_laws(spark):
     parts = spark.createDataFrame(data, "transaction_id string, items array<string>").repartition(7)
     again = M.mine_itemsets(parts, 0.03)
     assert {tuple(r["items"]): r["freq"] for r in again.itemsets.collect()} == lo
-    for m in (low, high, again):
-        m.unpersist()
 
 
 def test_global_rank_matches_single_partition_window(spark):
@@ -135,3 +130,19 @@ def test_rule_order_is_total(spark):
     )
     ranked = [(r["antecedent"], r["consequent"]) for r in global_rank(rules, rule_order()).orderBy("rank").collect()]
     assert ranked == [(["a"], "b"), (["a", "c"], "b"), (["b"], "a")]
+
+
+def test_ranks_of_many_rows_are_gapless(spark):
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("h"), F.concat(F.lit("row "), F.col("id")).alias("extra"))
+    ranked = global_rank(df, [F.col("h")], num_partitions=8)
+    row = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(row) == (1_000_000, 1, 1_000_000)
+
+
+def test_a_group_of_one_basket_does_not_lower_the_bound_of_others(spark):
+    # 2**22 subsets of each large basket would be frequent if one basket were enough.
+    large = [(1, [f"i{k:02d}" for k in range(22) if (n + k) % 22]) for n in range(200)]
+    df = spark.createDataFrame([*large, (2, ["a", "b"]), (None, ["a"])], "g int, items array<string>")
+    got = M.mine_itemsets(df, 0.999, group_cols=["g"])
+    assert {(r["g"], tuple(r["items"]), r["freq"]) for r in got.itemsets.collect()} == {
+        (2, ("a",), 1), (2, ("b",), 1), (2, ("a", "b"), 1), (None, ("a",), 1)}

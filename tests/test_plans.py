@@ -41,3 +41,13 @@ def test_baskets_shuffle_once_and_push_filters(spark, sf_small):
 def test_funnel_reads_only_needed_columns(spark, sf_small):
     text = plan_text(retail.cleaning_funnel(spark, sf_small))
     assert "ReadSchema: struct<transaction_id:string,product_id:string,product_name:string,quantity:int,price:double>" in text
+
+
+@pytest.mark.parametrize("query", [retail.basket_stats, retail.approx_item_frequencies])
+def test_counts_read_the_lines_once(spark, sf_small, query):
+    assert plan_text(query(spark, sf_small)).count("FileScan") == 1
+
+
+def test_checkout_does_not_shuffle_on_items(spark, sf_small):
+    text = plan_text(retail.checkout_recommendations(spark, sf_small))
+    assert "BroadcastHashJoin [item" in text and "hashpartitioning(item" not in text

@@ -61,7 +61,7 @@ def brute(rows, min_support):
     return out
 
 
-@pytest.mark.parametrize("hot,chunk", [(10**9, 4096), (50, 7), (50, 1000)])
+@pytest.mark.parametrize("hot,chunk", [(10**9, 4096), (50, 7), (50, 1000), (1, 7)])
 def test_matches_brute_force(spark, hot, chunk):
     rows = make(3)
     df = spark.createDataFrame(rows, "customer_id string, timestamp timestamp_ntz, transaction_id string, items array<string>")

@@ -125,3 +125,43 @@ def test_analyze_writes_every_output(spark, sf_small):
     again = jobs.run_analysis(spark, os.path.join(sf_small, "basket_lines.parquet"), spark.read.parquet(os.path.join(sf_small, "products.parquet")), out)
     assert again.first() == row
     assert line_items(spark, sf_small).count() == row["raw_row_count"]
+
+
+def small_inputs(spark, sf_small):
+    return os.path.join(sf_small, "basket_lines.parquet"), spark.read.parquet(os.path.join(sf_small, "products.parquet"))
+
+
+def test_a_failed_run_leaves_the_outputs_before_it(spark, sf_small, monkeypatch):
+    out, (path, catalog) = fresh(), small_inputs(spark, sf_small)
+    jobs.run_analysis(spark, path, catalog, out)
+    before = sorted(RS.read_result(spark, out, "rules").collect())
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(RS, "write_summary", fail)
+    with pytest.raises(OSError, match="disk full"):
+        jobs.run_analysis(spark, path, catalog, out, min_support=0.05)
+    assert sorted(RS.read_result(spark, out, "rules").collect()) == before
+
+
+def test_no_rules_are_saved_and_returned_empty(spark, sf_small):
+    rules = jobs.run_mining(spark, small_inputs(spark, sf_small)[0], fresh(), min_support=0.9)
+    assert rules.count() == 0 and "lift" in rules.columns
+
+
+def test_insight_job_saves_rows_per_type(spark, sf_small):
+    out, (path, catalog) = fresh(), small_inputs(spark, sf_small)
+    jobs.run_mining(spark, path, out)
+    feed = jobs.run_insights(spark, out, catalog)
+    saved = spark.read.parquet(f"{RS.current_run(spark, out)}/insight_counts").collect()
+    assert sum(r[1] for r in saved) == feed.count() > 0
+
+
+def test_rules_follow_changed_data_in_one_session(spark, sf_small):
+    folder = fresh()
+    lines = spark.read.parquet(os.path.join(sf_small, "basket_lines.parquet"))
+    lines.write.parquet(f"{folder}/basket_lines.parquet")
+    first = retail.mine_itemsets(spark, folder).count()
+    lines.limit(1).write.mode("overwrite").parquet(f"{folder}/basket_lines.parquet")
+    assert retail.mine_itemsets(spark, folder).count() <= 1 < first

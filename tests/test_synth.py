@@ -88,3 +88,13 @@ def test_noise_exact_counts(gen):
     assert noisy.filter(F.col("product_name").isNull()).count() == k
     assert noisy.filter(F.col("quantity") <= 0).count() == k
     assert noisy.filter(F.col("price") < 0).count() == k
+
+
+def test_long_customer_numbers_stay_whole_and_one_bad_quantity_is_drawn(spark):
+    catalog = spark.createDataFrame([(f"P{i}", f"thing {i}", "c", 2.0) for i in range(9)], "product_id string, product_name string, category string, base_price double")
+    baskets = spark.range(500).select(F.format_string("T%08d", "id").alias("transaction_id"), F.array(F.lit("thing 1"), F.lit("thing 2")).alias("items"))
+    lines = S.generate_line_items(baskets, catalog, n=8_000_000_000).cache()
+    assert lines.select("customer_id").distinct().count() == 500
+    assert lines.filter(F.length("customer_id") > 7).count() > 900
+    bad = S.inject_noise(lines, rate=0.1).filter("quantity <= 0").select("quantity").distinct()
+    assert bad.count() == 1
