@@ -3,13 +3,15 @@
 A rule names a host, which stands for its subdomains too, and a path prefix.
 The rule with the longest host, then the longest path, decides. Addresses that
 no rule fits are scored by logistic regression on hashed character n-grams of
-host and path, trained on a small table of labelled addresses.
+host and path, trained on a small table of labelled addresses. The table that
+comes with this module pairs clean and spam names with the same host endings and
+language paths, so that neither an ending nor a language speaks for a verdict.
 
 Everything here is DataFrame and MLlib code that runs inside the JVM. A null
 address, or one without ``://``, has an empty host and path. Repeated rows are
 judged alike, and further columns are kept out of the result. Without labelled
-addresses, or with one label alone, the score cannot tell and nothing that the
-rules leave open is blocked.
+addresses, as when given an empty table, or with one label alone, the score
+cannot tell and nothing that the rules leave open is blocked.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: (verdict, host, path prefix)
@@ -30,6 +32,25 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
+#: Names of invented hosts, by what a labeller would say of them.
+CLEAN = (
+    "museum library school garden weather recipes history science travel news music cinema gallery theatre football chess hiking "
+    "bakery hospital university parliament council transport railway airport bookshop journal archive dictionary encyclopedia "
+    "mathematics physics chemistry biology astronomy geology painting pottery knitting carpentry cycling sailing swimming "
+    "family-doctor city-hall open-data farmers-market local-history daily-herald north-station green-energy winter-sports "
+    "adulthood-studies track-and-field betsy-bakes pilsner-brewery address-book roadside-diner freedom-press cheapside-church "
+    "berlin dolphin violin mountain cabin penguin captain thin-ice bethlehem"
+).split()
+SPAM = (
+    "casino casino-royal online-casino win-casino poker poker-win free-poker slots free-slots jackpot-win lottery-win bets best-bets "
+    "sports-bets free-betting pills diet-pills cheap-viagra cheap-meds pills-online pharma-cheap adult adult-cams adult-video xxx "
+    "xxx-cams porn porn-x sex-cams escort-x ads ads-click click-track ad-track track-ads banner-ads popup-ads spam spam-mail spam-links "
+    "link-farm content-farm farm-links free-money win-money free-iphone win-prize cheap-loans payday-loans cheap-replica fake-watches "
+    "crypto-double free-crypto warez free-warez keygen-crack"
+).split()
+ENDINGS = ("com", "net", "org", "example.com", "example.net", "example.org")
+LANGUAGES = ("en", "de", "fr", "es")
+
 BUCKETS = 1 << 14
 GRAMS = (3, 4)
 #: Labelled addresses that the model is trained on, at most.
@@ -70,6 +91,14 @@ def _features(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True).transform(rows.withColumn("grams", grams(F.col("host"), F.col("path"))))
 
 
+def labelled_addresses(spark: SparkSession) -> DataFrame:
+    """``host``, ``path`` and ``blocked`` of every name with every host ending and language path."""
+    every = lambda values: F.explode(F.array(*[F.lit(v) for v in values]))
+    names = spark.range(1).select(F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(b).alias("blocked")) for b, of in enumerate((CLEAN, SPAM)) for n in of])).alias("own"))
+    rows = names.select("own.*", every(ENDINGS).alias("ending")).select("*", every(LANGUAGES).alias("language"))
+    return rows.select(F.concat_ws(".", "name", "ending").alias("host"), F.concat(F.lit("/"), "language", F.lit("/")).alias("path"), "blocked")
+
+
 def train(labelled: DataFrame, most: int = TRAINED_ON) -> LogisticRegressionModel | None:
     """A model from rows of ``host``, ``path`` and ``blocked`` (0 or 1), or none if one label is missing.
 
@@ -89,13 +118,11 @@ def train(labelled: DataFrame, most: int = TRAINED_ON) -> LogisticRegressionMode
 def judge(pages: DataFrame, labelled: DataFrame | None = None, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every page's ``url``.
 
-    Without a ``labelled`` table the addresses that the rules decide are the labels.
+    The score is learned from ``labelled``, by default ``labelled_addresses``.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("ruled", by_rule(F.col("host"), F.col("path"), rules))
-    if labelled is None:
-        labelled = rows.filter("ruled IS NOT NULL").withColumn("blocked", F.col("ruled.verdict") == "block")
-    model = train(labelled)
+    model = train(labelled_addresses(pages.sparkSession) if labelled is None else labelled)
     if model:
         scored = model.transform(_features(rows)).withColumn("score", vector_to_array("probability")[1])
     else:
