@@ -7,8 +7,8 @@ places soon walk in step again, so a small edit distance becomes a small
 Hamming distance between what they write. The fingerprint keeps 64 sampled
 bits of each octave of steps (0-127, 128-255, 256-511, ...), so short and long
 texts are compared at the same steps, and its size grows only with the
-logarithm of the length. Long texts are walked in windows of 4,096
-characters, side by side.
+logarithm of the length. One walk runs through the whole text, however long, so
+walks that an insertion put out of step have to meet again only once.
 
 ``near_copies`` finds near copies by bit-sampled bands of the fingerprints
 and verifies them on all their bits.
@@ -32,71 +32,71 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.frames import id_and_text, saved, slices
 
-WINDOW = 4096
-#: A window of n characters takes 2n steps, give or take 90; this many always suffice.
-STEPS = 9216
 LEVELS = 40
+#: Steps after which the table of moves starts again.
+PERIOD = 8192
+#: Fewer texts than this are walked one by one, which is then faster than side by side.
+FEW = 80
 
 _random = np.random.default_rng(20)
 #: For each step and class of characters: bit 0 moves the pointer on, bit 1 is what may be sampled.
-WALK = _random.integers(0, 4, (STEPS, 256), np.uint8)
+WALK = _random.integers(0, 4, (PERIOD, 256), np.uint8)
 WALK[:, 0] = 0  # class 0: past the end
-_OCTAVES = [(0, 128), *((64 << i, 128 << i) for i in range(1, 7))]
-#: Sampled steps: 64 in each octave of the first window, then 64 for any later window.
-SAMPLED = np.concatenate([np.sort(_random.choice(np.arange(a, b), 64, replace=False)) for a, b in [*_OCTAVES, (0, 8192)]])
-#: Which window of an octave of windows gives the k-th bit, as a fraction of the octave.
-_SPREAD = (_random.permutation(64) + 0.5) / 64
+_MOVES = [row.tobytes() for row in WALK & 1]
+#: 64 sampled steps in each octave.
+SAMPLED = np.stack([np.sort(_random.choice(b - a, 64, replace=False)) + a for a, b in [(0, 128), *((64 << i, 128 << i) for i in range(1, LEVELS))]])
 
 
 def fingerprints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lengths, and one row of 64-bit words per text: a word for each octave of steps."""
     lengths = np.array([len(t) for t in texts], np.int64)
-    windows = np.maximum(1, -(-lengths // WINDOW))
-    first = np.concatenate([[0], np.cumsum(windows)])
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     classes = ((points * np.uint32(2654435761)) >> np.uint32(24)).astype(np.uint8) % 255 + 1
-    # Each window is a lane that ends with class 0.
-    text_of = np.repeat(np.arange(len(texts)), windows)
-    begin = (np.arange(first[-1]) - first[text_of]) * WINDOW
-    size = np.minimum(WINDOW, lengths[text_of] - begin)
-    starts = np.concatenate([[0], np.cumsum(size + 1)])[:-1]
-    lanes = np.zeros(int((size + 1).sum()), np.uint8)
+    # Each text is a lane that ends with class 0.
+    starts = np.concatenate([[0], np.cumsum(lengths + 1)])
+    lanes = np.zeros(int(starts[-1]), np.uint8)
     inside = np.ones(len(lanes), bool)
-    inside[starts + size] = False
+    inside[starts[1:] - 1] = False
     lanes[inside] = classes
-    bits = np.zeros((len(SAMPLED), len(starts)), np.uint8)
-    wanted: dict[int, list[int]] = {}
-    for i, step in enumerate(SAMPLED.tolist()):
-        wanted.setdefault(step, []).append(i)
-    at, lane = starts.copy(), np.arange(len(starts))
-    for step in range(STEPS):
-        moves = WALK[step].take(lanes.take(at))
-        for i in wanted.get(step, ()):
-            bits[i, lane] = moves >> 1
+    levels = octaves(lengths)
+    steps = SAMPLED[: levels.max(initial=1)].ravel()
+    bits = np.zeros((len(steps), len(texts)), np.uint8)
+    at, lane, step, sample = starts[:-1].copy(), np.arange(len(texts)), 0, 0
+    while len(at) >= FEW:
+        moves = WALK[step % PERIOD].take(lanes.take(at))
+        if sample < len(steps) and steps[sample] == step:
+            bits[sample, lane] = moves >> 1
+            sample += 1
         at += moves & 1
-        if step % 128 == 127:
+        step += 1
+        if step % 128 == 0:
             going = lanes.take(at) > 0
-            if not going.all():
-                at, lane = at[going], lane[going]
-                if not len(at):
-                    break
+            at, lane = at[going], lane[going]
+    for i, start in zip(lane.tolist(), at.tolist()):
+        bits[sample:, i] = _walk_on(lanes[start : starts[i + 1]].tobytes(), step, steps[sample:].tolist())
     words = np.zeros((len(texts), LEVELS), np.uint64)
-    packed = np.packbits(bits.reshape(-1, 64, len(starts)), axis=1, bitorder="little")  # octave, byte, lane
-    for level in range(7):
-        words[:, level] = np.ascontiguousarray(packed[level][:, first[:-1]].T).view("<u8")[:, 0]
-    later = bits[-64:]
-    for octave in range(int(windows.max(initial=1)).bit_length()):
-        long = np.flatnonzero(windows > 1 << octave)
-        window = (1 << octave) + (np.floor(_SPREAD * (1 << octave))).astype(np.int64)
-        there = window[None, :] < windows[long][:, None]
-        lane = np.where(there, first[long][:, None] + window, 0)
-        chosen = np.where(there, later[np.arange(64), lane], 0).astype(np.uint8)
-        if len(long):
-            words[long, 7 + octave] = np.packbits(chosen, axis=1, bitorder="little").view("<u8")[:, 0]
-    words[np.arange(LEVELS) >= octaves(lengths)[:, None]] = 0  # a walk may run a few steps into the next octave
+    packed = np.packbits(bits.reshape(-1, 64, len(texts)), axis=1, bitorder="little")  # octave, byte, lane
+    words[:, : len(packed)] = np.ascontiguousarray(packed.transpose(2, 0, 1)).view("<u8")[:, :, 0]
+    words[np.arange(LEVELS) >= levels[:, None]] = 0  # a walk may run a few steps into the next octave
     return lengths, words
 
 
+def _walk_on(rest: bytes, step: int, steps: list[int]) -> np.ndarray:
+    """What a walk that is at the start of ``rest`` at ``step`` writes at ``steps``."""
+    found, at = np.zeros(len(steps), np.uint8), 0
+    for i, sampled in enumerate(steps):
+        while step < sampled and rest[at]:
+            first = step % PERIOD
+            last = min(first + sampled - step, PERIOD)
+            for moves in _MOVES[first:last]:
+                at += moves[rest[at]]
+            step += last - first
+        if not rest[at]:
+            break
+        found[i] = WALK[sampled % PERIOD, rest[at]] >> 1
+    return found
+
+
 def octaves(lengths: np.ndarray) -> np.ndarray:
     """How many octaves of steps texts of these lengths reach."""
     return np.maximum(1, 1 + np.ceil(np.log2(np.maximum(lengths, 1) / 64))).astype(int)
