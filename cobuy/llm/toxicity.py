@@ -46,14 +46,15 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 class Words(dict):
-    """Checksum of the first word in lower case of each run without white space, 0 for none; a bounded number are kept."""
+    """Checksums of the words in lower case of each run without white space, as bytes, 0 for none; a bounded number of short runs are kept."""
 
-    def __missing__(self, run: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        word = _WORD.search(run.lower())
-        checksum = self[run] = crc32(word[0].encode()) if word else 0
-        return checksum
+    def __missing__(self, run: str) -> bytes:
+        found = np.array([crc32(w.encode()) for w in _WORD.findall(run.lower())] or [0], np.uint32).tobytes()
+        if len(run) <= 100:
+            if len(self) > 500_000:
+                self.clear()
+            self[run] = found
+        return found
 
 
 _words = Words()
@@ -69,10 +70,10 @@ class Texts:
 
     @classmethod
     def of(cls, texts: list[str]) -> Texts:
-        runs = (" \0" * GAP + " ").join([*(t.replace("\0", " ") if "\0" in t else t for t in texts), "\0"]).split()
-        words = np.fromiter(map(_words.__getitem__, runs), np.uint32, len(runs))
-        ends = np.array([i for i, r in enumerate(runs) if r == "\0"][:-1:GAP], np.int64)
-        return cls(words, np.concatenate([[0], ends[:-1] + GAP]).astype(np.int64), ends)
+        found = [b"".join(map(_words.__getitem__, t.split())) for t in texts]
+        ends = np.cumsum([len(f) // 4 + GAP for f in found], dtype=np.int64) - GAP
+        gap = bytes(4 * GAP)
+        return cls(np.frombuffer(gap.join([*found, bytes(4)]), np.uint32), np.concatenate([[0], ends[:-1] + GAP]).astype(np.int64), ends)
 
     @classmethod
     def of_many(cls, texts: list[str], at_once: int = 250) -> Texts:
@@ -89,7 +90,7 @@ class Texts:
 
     def languages(self) -> np.ndarray:
         """The index in ``SMALL_WORDS`` whose words each text has most of, the first if none."""
-        small = np.array([(_words[w], i) for i, words in enumerate(SMALL_WORDS.values()) for w in words.split()], np.int64)
+        small = np.array([(crc32(w.encode()), i) for i, words in enumerate(SMALL_WORDS.values()) for w in words.split()], np.int64)
         small = small[small[:, 0].argsort(kind="stable")]
         n = len(SMALL_WORDS)
         place = np.minimum(np.searchsorted(small[:, 0], self.words), len(small) - 1)
