@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy.sources.tables import scratch_dir, table_path
@@ -66,11 +66,24 @@ def as_spans(findings: Column, kinds: list[str], start_first: bool) -> Column:
     return F.array_join(F.transform(F.array_sort(listed), lambda x: x["span"]), ",")
 
 
-def kept_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one of each id.
+def numbered(docs: DataFrame, number: str) -> DataFrame:
+    """``docs``, saved, with a number for every row that rises with ``doc_id``; rows without one come last.
 
-    The join leaves the rows grouped by id, so numbering them moves nothing.
+    Rows that share an id, or have none, thus keep apart. The hash of the text
+    spreads them over the partitions.
     """
-    once, number = Window.partitionBy("doc_id").orderBy("doc_id"), f"copy_{uuid.uuid4().hex[:8]}"
-    found = docs.join(ids.select("doc_id"), "doc_id", "left_semi").withColumn(number, F.row_number().over(once))
-    return found.filter(F.col(number) == 1).select(docs.columns)
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(docs.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(number, F.monotonically_increasing_id()), "numbered")
+
+
+def kept_rows(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps.
+
+    ``decide`` gets ``doc_id`` and ``text``, with a number of its own as each
+    row's ``doc_id``, and returns the ``doc_id`` of the rows to keep.
+    """
+    number = f"row_{uuid.uuid4().hex[:8]}"
+    rows = numbered(docs, number)
+    kept = decide(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number))
+    return rows.join(kept, number, "left_semi").select(docs.columns)

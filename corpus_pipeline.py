@@ -3,8 +3,8 @@
 ``STAGES`` lists the stages in order. Each takes the session, the documents that
 the stage before kept and the data folder, and returns a DataFrame that is
 written as Parquet and read again for the next stage. All but the last return
-the columns of documents. Rows without a ``doc_id`` cannot be named by a
-decision about duplicates; the duplicate stages leave them out.
+the columns of documents. The duplicate stages decide row by row, so rows without
+a ``doc_id``, or with one that other rows share, go only if their text repeats.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text stays, compared without white space."""
     index = DigestIndex(spark, f"digests_{uuid.uuid4().hex[:12]}", scratch_dir(spark, "digest-index"))
-    return kept_rows(docs, index.add(docs).filter("kept"))
+    return kept_rows(docs, lambda rows: index.add(rows).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays, the one with the smallest id."""
-    return kept_rows(docs, simhash.groups(docs).filter("component_id = doc_id"))
+    return kept_rows(docs, lambda rows: simhash.groups(rows).filter("component_id = doc_id"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
