@@ -219,13 +219,15 @@ def with_edits(docs: DataFrame) -> DataFrame:
     return in_order(docs).select("doc_id", "text", "closing").mapInArrow(run, kinds)
 
 
-def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 12, width: int = 12) -> DataFrame:
-    """``doc_id`` and ``near_id``: the smallest id among the near copies that a text's bands led to.
+def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 24, width: int = 20) -> DataFrame:
+    """``prints`` with ``near_id``: the smallest id among the near copies that a text's bands led to, or its own.
 
     ``prints`` has ``doc_id`` and ``fingerprint``. Each band samples ``width``
     bits of the two longest octaves that a text fills. Equal fingerprints
-    count once. In a band each fingerprint is verified against the band's
-    first one, so a large group costs no more than its size.
+    count once. Those that share a band's value are verified against the first
+    of them; those that fail get the first among themselves, until none is
+    left. The first two turns are joins, which split large groups over tasks;
+    the few that are left then finish value by value.
     """
     rng = np.random.default_rng(12)
     sampled = np.stack([rng.choice(128, width, replace=False) for _ in range(bands)])
@@ -233,30 +235,43 @@ def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 12, width: i
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             lengths, words = from_text(rows.column("fingerprint").to_pylist())
-            full = np.maximum(np.floor(np.log2(np.maximum(lengths, 1) / 64)).astype(int), 0)
+            octave = lambda n: np.maximum(np.floor(np.log2(np.maximum(n, 1) / 64)).astype(int), 0)
             every, found = np.arange(len(lengths)), []
-            for top in (full, np.maximum(full - 1, 0)):  # a little shorter text may lie an octave below
+            for top in (octave(lengths), octave(lengths * least)):  # a shorter near copy may lie an octave below
                 two = np.stack([words[every, np.maximum(top - 1, 0)], words[every, top]], axis=1)
                 bits = np.unpackbits(two.view(np.uint8), axis=1, bitorder="little")
                 for band, places in enumerate(sampled):
                     value = bits[:, places].astype(np.int64) @ (1 << np.arange(width))
                     found.append((top * bands + band << width) + value)
-            yield pa.record_batch([rows.column("first"), rows.column("fingerprint"), pa.array(np.stack(found, axis=1).tolist(), pa.list_(pa.int64()))], ["first", "fingerprint", "keys"])
+            yield pa.record_batch([rows.column("first"), rows.column("row"), pa.array(np.stack(found, axis=1).tolist(), pa.list_(pa.int64()))], ["first", "row", "keys"])
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(likeness(from_text(a.tolist()), from_text(b.tolist())))
 
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "prints")
-    banded = saved(
-        distinct.select("first", "fingerprint").mapInArrow(keys, "first long, fingerprint string, keys array<long>")
-        .select("first", "fingerprint", F.explode(F.array_distinct("keys")).alias("key")), "bands")
-    leaders = saved(banded.groupBy("key").agg(F.min(F.struct("first", "fingerprint")).alias("leader"), F.count("*").alias("n")).filter("n > 1").select("key", "leader"), "leaders")
-    links = (
-        banded.join(leaders, "key").filter(F.col("leader.first") < F.col("first"))
-        .select("first", "fingerprint", "leader").distinct()
-        .filter(alike("fingerprint", "leader.fingerprint") >= least)
-        .groupBy("fingerprint").agg(F.min("leader.first").alias("near_first"))
-    )
-    near = saved(distinct.join(links, "fingerprint", "left").select("fingerprint", F.coalesce("near_first", "first").alias("near_id")), "near")
-    return prints.select("doc_id", "fingerprint").join(near, "fingerprint").select("doc_id", "near_id")
+    def finish(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("first", "ascending"), ("row", "ascending")])
+        lengths, words = from_text(rows["fingerprint"].to_pylist())
+        leader, waiting = np.arange(len(lengths)), np.arange(len(lengths))
+        while len(waiting) > 1:
+            first, others = waiting[:1], waiting[1:]
+            close = likeness((lengths[others], words[others]), (lengths[first], words[first])) >= least
+            leader[others[close]] = first
+            waiting = others[~close]
+        return pa.table({"row": rows["row"], "near": rows["first"].take(pa.array(leader))})
+
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("row", F.monotonically_increasing_id()), "prints")
+    left = saved(distinct.mapInArrow(keys, "first long, row long, keys array<long>").select("first", "row", F.explode(F.array_distinct("keys")).alias("key")), "bands")
+    links = distinct.select("row", F.col("first").alias("near"))
+    own, other = distinct.select("row", "fingerprint"), distinct.select(F.col("row").alias("lead"), F.col("fingerprint").alias("lead_print"))
+    for _ in range(2):
+        leaders = left.groupBy("key").agg(F.min(F.struct("first", "row")).alias("leader"), F.count("*").alias("n")).filter("n > 1")
+        leaders = saved(leaders.select("key", F.col("leader.first").alias("near"), F.col("leader.row").alias("lead")), "leaders")
+        met = saved(left.join(leaders, "key").filter("row <> lead"), "met")
+        pairs = met.select("row", "lead", "near").distinct().join(own, "row").join(other, "lead")
+        verified = saved(pairs.select("row", "lead", "near", (alike("fingerprint", "lead_print") >= least).alias("close")), "verified")
+        links = links.union(verified.filter("close").select("row", "near"))
+        left = saved(met.join(verified.filter("NOT close").select("row", "lead"), ["row", "lead"]).select("first", "row", "key"), "left")
+    links = links.union(left.join(own, "row").groupBy("key").applyInArrow(finish, "row long, near long"))
+    near = saved(links.groupBy("row").agg(F.min("near").alias("near_id")).join(own, "row").select("fingerprint", "near_id"), "near")
+    return prints.join(near, "fingerprint").select(*prints.columns, "near_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobuy.llm import bpe, edit_fingerprints, line_dedup, packing, personal_data, simhash, toxicity, url_filter
 from cobuy.llm.digest_index import DigestIndex
-from cobuy.llm.frames import as_spans, documents
+from cobuy.llm.frames import as_spans, documents, saved
 from cobuy.llm.secret_ledger import RULES, SecretLedger
 from cobuy.sources.tables import read_table, scratch_dir
 
@@ -19,8 +19,8 @@ def _count(findings: Column, kind: str) -> Column:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike each document is to an edited version of itself and to the next document."""
-    return edit_fingerprints.with_edits(documents(spark, data_dir))
+    """How alike each document is to an edited version of itself and to the next document, and its first near copy."""
+    return edit_fingerprints.near_copies(saved(edit_fingerprints.with_edits(documents(spark, data_dir)), "compared"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
