@@ -3,7 +3,7 @@
 A line goes if an earlier one is equal, or differs by one character put in,
 taken out or replaced. Earlier means a smaller ``doc_id``, then a smaller line
 number. Blank lines always stay, and lines of fewer than 16 characters go only
-if they are equal to an earlier one.
+if they are equal to an earlier one. The earlier line may be one character shorter.
 
 Two lines one edit apart become equal when the edited character is deleted, so
 each line would have to emit all its deletion variants. They also agree
@@ -109,13 +109,13 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     links = emitted.withColumn("role", meets).join(first, ["variant", "role"]).filter("near < place").select("place", "near").distinct()
     # Equal keys of unequal texts are improbable, not impossible.
     own, other = (texts.select(F.struct(*PLACE).alias(name), F.col("line").alias(f"{name}_line")) for name in ("place", "near"))
-    verified = links.join(own, "place").join(other, "near").filter(F.levenshtein("place_line", "near_line", 1) >= 0)
+    verified = links.join(own, "place").join(other, "near").filter((F.char_length("place_line") >= SHORTEST) & (F.levenshtein("place_line", "near_line", 1) >= 0))
     return verified.groupBy("place").agg(F.min("near").alias("near")).select("place.*", "near")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` of each line that goes, and ``near``, the place of the earlier line it repeats."""
-    halves = F.when(F.char_length("line") >= SHORTEST, half_keys(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
+    halves = F.when(F.char_length("line") >= SHORTEST - 1, half_keys(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
     digest = [F.xxhash64("line").alias("a"), F.xxhash64(F.lit("line"), "line").alias("b")]
     rows = saved(lines(docs).select(*PLACE, *digest, halves.alias("halves")), "lines")
     distinct = saved(rows.groupBy("a", "b").agg(F.min(F.struct(*PLACE)).alias("first"), F.first("halves").alias("halves")).select("a", "b", "first.*", "halves"), "distinct")
