@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm import bpe, edit_fingerprints, line_dedup, packing, personal_data, simhash, toxicity, url_filter
+from cobuy.llm import bpe, edit_fingerprints, line_dedup, packing, passages, personal_data, simhash, toxicity, url_filter
 from cobuy.llm.digest_index import DigestIndex
 from cobuy.llm.frames import as_spans, documents, saved
 from cobuy.llm.secret_ledger import RULES, SecretLedger
@@ -82,3 +82,10 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scored = toxicity.score(docs, toxicity.train(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, and a digest of the others."""
+    found = passages.without_repeats(documents(spark, data_dir))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", gone.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
