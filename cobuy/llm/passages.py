@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 
 from cobuy.llm.frames import id_and_text
 
-#: Bytes of text that are hashed together.
-CHUNK = 24_000_000
+#: Bytes of text that are hashed together. A task needs some ten times as much memory;
+#: larger chunks send fewer, longer packets, whose number is the square of the chunks'.
+CHUNK = 16_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,20 +55,28 @@ class _Chunk:
         self.texts, self.window = rows["text"], window
         known = _Codes()
         codes = [np.fromiter(map(known.__getitem__, words), np.uint64, len(words)) for words in self.words()]
-        self.ends = np.cumsum([len(c) for c in codes])
+        self.lengths = np.array([len(c) for c in codes])
         every = np.concatenate(codes)
-        n = max(len(every) - window + 1, 0)
-        hashes = np.zeros(n, np.uint64)
+        del known, codes
+        hashes = np.zeros(max(len(every) - window + 1, 0), np.uint64)
         for j in range(window):
-            hashes = hashes * BASE + every[j : j + n]
+            hashes *= BASE
+            hashes += every[j : j + len(hashes)]
+        del every
         hashes ^= hashes >> np.uint64(32)
-        row = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-        #: Where runs start that lie within one document.
-        self.starts = np.flatnonzero(row[:n] == row[window - 1 : window - 1 + n])
-        self.hashes, first, self.which = np.unique(hashes[self.starts], return_index=True, return_inverse=True)
-        self.row = row[self.starts]
-        #: The first document of each distinct run.
-        self.first = self.ids[self.row[first]]
+        row = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
+        # Runs lie within one document.
+        self.starts = np.flatnonzero(row[: len(hashes)] == row[window - 1 : window - 1 + len(hashes)]).astype(np.int32)
+        self.row, hashes = row[self.starts], hashes[self.starts]
+        # A stable order, so that the first of equal runs is that of the smallest id.
+        order = np.argsort(hashes, kind="stable").astype(np.int32)
+        hashes = hashes[order]
+        opens = np.diff(hashes, prepend=~hashes[:1]) != 0
+        self.hashes = hashes[opens]
+        #: The first document of each distinct run, and which distinct run each run is.
+        self.first = self.ids[self.row[order[opens]]]
+        self.which = np.empty(len(order), np.int32)
+        self.which[order] = np.cumsum(opens, dtype=np.int32) - 1
 
     def words(self) -> Iterator[list[bytes]]:
         return (text.as_py().encode("utf-8", "surrogatepass").split() for text in self.texts)
@@ -80,10 +89,10 @@ class _Chunk:
     def repeated(self, earlier: np.ndarray) -> np.ndarray:
         """Which words lie in a run that an earlier document has; ``earlier`` says which runs other chunks have first."""
         hit = self.starts[earlier[self.which] | (self.ids[self.row] > self.first[self.which])]
-        depth = np.zeros(int(self.ends[-1]) + 1, np.int64)
+        depth = np.zeros(int(self.lengths.sum()) + 1, np.int32)
         np.add.at(depth, hit, 1)
         np.add.at(depth, hit + self.window, -1)
-        return np.cumsum(depth[:-1]) > 0
+        return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -137,14 +146,15 @@ def without_repeats(docs: DataFrame, window: int = 13, chunk: int = CHUNK) -> Da
             a, b = cuts[part], cuts[part + 1]
             earlier[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         gone = runs.repeated(earlier)
-        removed, kept, lengths = [], [], np.diff(runs.ends, prepend=0)
-        for words, end, n in zip(runs.words(), runs.ends, lengths):
-            own = gone[end - n : end]
-            edges = np.flatnonzero(np.diff(own, prepend=False, append=False))
-            removed.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
+        edges, kept, end = [], [], 0
+        for words, n in zip(runs.words(), runs.lengths.tolist()):
+            own, end = gone[end : end + n], end + n
+            edges.append(np.flatnonzero(np.diff(own, prepend=False, append=False)))
             kept.append(b" ".join(compress(words, (~own).tolist())).decode("utf-8", "surrogatepass"))
-        interval = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.table({"doc_id": runs.ids, "n_words": lengths, "removed": pa.array(removed, pa.list_(interval)), "kept": pa.array(kept, pa.string())})
+        offsets = pa.array(np.cumsum([0, *(len(e) // 2 for e in edges)]), pa.int32())
+        flat = np.concatenate(edges)
+        removed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(flat[::2]), pa.array(flat[1::2])], ["start", "end"]))
+        return pa.table({"doc_id": runs.ids, "n_words": runs.lengths, "removed": removed, "kept": pa.array(kept, pa.string())})
 
     sent = dealt.groupBy("chunk").applyInArrow(send, "part int, chunk int, hashes binary, first binary")
     replies = sent.groupBy("part").applyInArrow(count, "part int, chunk int, bits binary")
