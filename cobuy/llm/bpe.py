@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import islice
 
@@ -32,8 +33,8 @@ from cobuy.llm.frames import id_and_text, slices
 
 #: Runs longer than this many characters are encoded as a tree of halves.
 LEAF = 4096
-#: A worker keeps at most this many looked-up runs, some 200 MB; beyond it the later, rarer half goes.
-REMEMBERED = 1_000_000
+#: A task keeps at most this many looked-up runs, some 60 MB; beyond it the later, rarer half goes.
+REMEMBERED = 300_000
 
 #: One Latin word, at most one mark after it: its ids are those of both parts.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]{1,64})([.,]?)")
@@ -143,6 +144,15 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+@contextmanager
+def task_encoder(path: str) -> Iterator[Encoder]:
+    """The worker's encoder for one task, whose looked-up runs are forgotten afterwards."""
+    try:
+        yield encoder(path)
+    finally:
+        encoder(path).known.clear()
+
+
 def ids_column(encoded: list[bytes]) -> pa.ListArray:
     ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
@@ -153,9 +163,10 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     path = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            texts = rows.column("text").cast(pa.binary()).to_pylist()
-            yield pa.record_batch([rows.column("doc_id"), ids_column(encoder(path).encode(texts))], ["doc_id", "ids"])
+        with task_encoder(path) as own:
+            for rows in slices(batches):
+                texts = rows.column("text").cast(pa.binary()).to_pylist()
+                yield pa.record_batch([rows.column("doc_id"), ids_column(own.encode(texts))], ["doc_id", "ids"])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -180,11 +191,12 @@ def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     path = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, 1_000_000):
-            encoded = encoder(path).encode(rows.column("text").cast(pa.binary()).to_pylist())
-            ids = [np.frombuffer(x, "<u4").tolist() for x in encoded]
-            texts = encoder(path).library.decode_batch(ids, skip_special_tokens=False)
-            yield pa.record_batch([rows.column("doc_id"), ids_column(encoded), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        with task_encoder(path) as own:
+            for rows in slices(batches, 1_000_000):
+                encoded = own.encode(rows.column("text").cast(pa.binary()).to_pylist())
+                ids = [np.frombuffer(x, "<u4").tolist() for x in encoded]
+                texts = own.library.decode_batch(ids, skip_special_tokens=False)
+                yield pa.record_batch([rows.column("doc_id"), ids_column(encoded), pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobuy.llm.bpe import default_vocabulary, encoder, ids_column
+from cobuy.llm.bpe import default_vocabulary, ids_column, task_encoder
 from cobuy.llm.frames import id_and_text, saved, slices
 
 CAPACITY = 2048
@@ -50,20 +50,21 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), Counter()
-        for rows in slices(batches):
-            found, ids = [], []
-            encoded = encoder(path).encode(rows.column("text").cast(pa.binary()).to_pylist())
-            for doc_id, own in zip(rows.column("doc_id").to_pylist(), encoded):
-                own += end
-                for piece, at in enumerate(range(0, len(own), 4 * capacity)):
-                    held = own[at : at + 4 * capacity]
-                    length = len(held) // 4
-                    found.append((doc_id, piece, at // 4, length, zlib.crc32(held), part, seen[length]))
-                    seen[length] += 1
-                    if with_ids:
-                        ids.append(held)
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
-            yield pa.record_batch(columns + [ids_column(ids)] * with_ids, [*(x.split()[0] for x in PIECE.split(", ")), *["ids"] * with_ids])
+        with task_encoder(path) as own_encoder:
+            for rows in slices(batches):
+                found, ids = [], []
+                encoded = own_encoder.encode(rows.column("text").cast(pa.binary()).to_pylist())
+                for doc_id, own in zip(rows.column("doc_id").to_pylist(), encoded):
+                    own += end
+                    for piece, at in enumerate(range(0, len(own), 4 * capacity)):
+                        held = own[at : at + 4 * capacity]
+                        length = len(held) // 4
+                        found.append((doc_id, piece, at // 4, length, zlib.crc32(held), part, seen[length]))
+                        seen[length] += 1
+                        if with_ids:
+                            ids.append(held)
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
+                yield pa.record_batch(columns + [ids_column(ids)] * with_ids, [*(x.split()[0] for x in PIECE.split(", ")), *["ids"] * with_ids])
 
     return id_and_text(docs).mapInArrow(run, PIECE + ", ids array<int>" * with_ids)
 

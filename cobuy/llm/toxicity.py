@@ -51,7 +51,7 @@ class Words(dict):
     def __missing__(self, run: str) -> bytes:
         found = np.array([crc32(w.encode()) for w in _WORD.findall(run.lower())] or [0], np.uint32).tobytes()
         if len(run) <= 100:
-            if len(self) > 500_000:
+            if len(self) > 200_000:
                 self.clear()
             self[run] = found
         return found
@@ -236,6 +236,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINED_ON, longest: i
     texts, network = Texts.of_many(rows["text"].to_pylist()[:most]), Network()
     network.train(texts.take(np.flatnonzero(~kept)), toxic[~kept])
     network.calibrate(texts.take(np.flatnonzero(kept)), toxic[kept])
+    _words.clear()
     return network
 
 
@@ -248,6 +249,7 @@ def score(docs: DataFrame, network: Network | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             yield pa.record_batch([rows.column("doc_id"), pa.array(shared.value.scores(rows.column("text").to_pylist()))], ["doc_id", "toxicity"])
+        _words.clear()  # the worker lives on
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, toxicity double")
 
@@ -262,5 +264,6 @@ def without_toxic(docs: DataFrame, network: Network | None) -> DataFrame:
         for rows in slices(batches):
             scores = shared.value.scores([t or "" for t in rows.column("text").to_pylist()])
             yield rows.filter(pa.array(scores < THRESHOLD))
+        _words.clear()
 
     return docs.mapInArrow(run, docs.schema)
