@@ -3,8 +3,8 @@
 Only the histogram of lengths decides how sequences are filled, and it has at
 most ``capacity`` entries whatever the corpus holds:
 
-1. every pattern of two or three lengths that fills a sequence exactly gets a
-   repeat count by non-negative least squares against the histogram;
+1. patterns of two lengths that fill a sequence exactly, and of three whose middle
+   one is a multiple of ``STEP``, get a repeat count by non-negative least squares against the histogram;
 2. the counts are rounded, never beyond the pieces there are;
 3. what is left is packed best fit, longest first, by whole groups of equal
    sequences.

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.llm.frames import id_and_text, slices
@@ -32,7 +32,7 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<start: int, end: int, rule: string, learned: boolean>>"
 WINDOW, STRIDE = 96, 48
 #: Texts from which training windows are taken, at most, and the windows.
-TRAINED_ON, WINDOWS = 4000, 2000
+TRAINED_ON, WINDOWS = 4000, 3000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -55,7 +55,7 @@ def passes_luhn(number: list[int]) -> bool:
 def valid(kind: str, text: str) -> bool:
     if kind == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(p.isascii() and p.isdigit() and len(own := p.lstrip("0")) <= 3 and int(own or 0) <= 255 for p in parts)
     if kind == "card":
         return 16 <= len(number := digits(text)) <= 19 and passes_luhn(number)
     return 8 <= len(digits(text)) <= 15 if kind == "phone" else "@" in text[1:-3]
@@ -185,7 +185,7 @@ class Tagger:
             found[way], found[f"{way}_bias"] = grad, bias
         return float(loss) / n, found
 
-    def train(self, windows: list[str], wanted: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.01) -> float:
+    def train(self, windows: list[str], wanted: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> float:
         """Adam; returns the mean loss of the last epoch."""
         rng, steps, last = np.random.default_rng(2), 0, 0.0
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
@@ -308,12 +308,14 @@ def train(docs: DataFrame, most: int = TRAINED_ON, windows: int = WINDOWS, loose
         for rows in slices(batches):
             found = []
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                found += [(doc_id, a, b, kind, text[max(0, a - WINDOW) : b + WINDOW]) for a, b, kind in pattern_spans(text)[:4] if b - a <= WINDOW]
+                found += [(doc_id, a, b, kind, text[max(0, a - WINDOW) : b + WINDOW]) for a, b, kind in pattern_spans(text) if b - a <= WINDOW]
             columns = list(zip(*found)) or [()] * 5
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string()))], ["doc_id", "start", "end", "kind", "around"])
 
     labelled = telling.join(ids, "doc_id").mapInArrow(around, "doc_id long, start int, end int, kind string, around string")
-    rows = labelled.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start", "kind").limit(windows).collect()
+    # Spans of each kind in turn, so that none crowds out the others.
+    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start"))
+    rows = labelled.withColumn("turn", turn).filter(F.col("turn") <= windows).orderBy("turn", "kind").limit(windows).collect()
     if not rows:
         return None
     rng, texts, wanted = np.random.default_rng(4), [], []

@@ -47,7 +47,7 @@ RULES = (
     Rule("access", 1, re.compile(r"AKIA[A-Z0-9]{16,}")),
     Rule("hex", 1, re.compile(r"[0-9a-f]{24,}")),
     Rule("private_key", 1, re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?")),
-    Rule("web_token", 1, re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
+    Rule("web_token", 2, re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
     Rule("url_login", 1, re.compile(r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@")),
 )
 
