@@ -1,200 +1,148 @@
 """Daily incremental load of baskets, merged by transaction id.
 
-Each arrival day's line items are merged into a basket table stored as one
-Parquet folder per load day (``days/load_day=<date>``), plus compacted bases
-(``bases/base_day=<date>``) holding the latest version of every
-transaction. A day's folder holds the new version of every transaction the
-day touched, with its surviving clean lines; since the survivor of a product
-is a minimum, keeping only survivors is enough for the rule of
-``dedup_lines`` to hold across days. A merge reads the latest base and the
-daily folders after it, so its file count stays bounded; when ids are never
-reused, a three-week lookback over daily folders is enough and cheaper.
-
-Reloading a day rewrites only its own folder from the versions before it,
-so loading a day twice gives the same table, and a stopped load resumes from
-the first day without a completed folder.
+The basket table is a series of loads (``loads/<number>``). A load holds the new
+version of every transaction that its lines touch, with the surviving lines.
+Since the survivor of a product is a minimum, keeping only survivors is enough
+for the rule of ``dedup_lines`` to hold across loads, and taking in the same lines
+twice changes nothing. After some loads a base (``bases/<number>``) gathers the
+latest version of every transaction, so a merge reads one base and a bounded
+number of loads, however long the history is.
+
+Days that wait are merged together, so catching up costs a few jobs and not one
+a day. A day counts as loaded once its marker (``days/<date>``) is there. The
+markers follow the load; if a load stops in between, its days are merged again,
+to the same result. Only one process at a time may load into a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import ArrayType, DateType, IntegerType, StringType, StructType
 
 from cobuy.functions.schemas import LINE_ITEM_SCHEMA
 from cobuy.operators.clean import line_is_valid, survivors_of
 from cobuy.streaming.lines import LINE_FIELDS
 
-# Load days a transaction can span when ids are never reused: three weeks of
-# arrival delay plus a day.
-MERGE_WINDOW_DAYS = 22
-# Daily folders after which the exact mode writes a compacted base.
-COMPACT_EVERY_DAYS = 28
-
-
-def _table_schema() -> StructType:
-    fields = {f.name: f for f in LINE_ITEM_SCHEMA.fields}
-    line = StructType([StructField(c, fields[c].dataType) for c in LINE_FIELDS])
-    return StructType(
-        [
-            StructField("transaction_id", StringType()),
-            StructField("items", ArrayType(StringType())),
-            StructField("num_items", IntegerType()),
-            StructField("updated_on", DateType()),
-            StructField("lines", ArrayType(line)),
-            StructField("load_ts", TimestampNTZType()),
-        ]
-    )
-
-
-TABLE_SCHEMA = _table_schema()
-
+#: Waiting days that are merged in one job, at most.
+DAYS_TOGETHER = 28
+#: Loads after which a new base is written.
+LOADS_A_BASE = 14
+
+_LINE = StructType([LINE_ITEM_SCHEMA[c] for c in LINE_FIELDS])
+VERSION_SCHEMA = (
+    StructType()
+    .add("transaction_id", StringType())
+    .add("items", ArrayType(StringType()))
+    .add("num_items", IntegerType())
+    .add("updated_on", DateType())
+    .add("lines", ArrayType(_LINE))
+)
+BASKET_COLUMNS = VERSION_SCHEMA.names[:-1]
 
-def _read_versions(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(*paths)
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-def _day_path(root: str, day: dt.date) -> str:
-    return f"{root.rstrip('/')}/days/load_day={day.isoformat()}"
 
+def _names(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted names of the folders or files whose paths match."""
+    fs, path = _fs(spark, pattern)
+    return sorted(s.getPath().getName() for s in fs.globStatus(path) or [])
 
-def _base_path(root: str, day: dt.date) -> str:
-    return f"{root.rstrip('/')}/bases/base_day={day.isoformat()}"
 
+def _complete(spark: SparkSession, folder: str) -> list[str]:
+    """Numbers of the folder's finished writes, ascending."""
+    fs, path = _fs(spark, f"{folder}/*/_SUCCESS")
+    return sorted(s.getPath().getParent().getName() for s in fs.globStatus(path) or [])
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def _versions(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every version that may be a transaction's latest, with the number of its ``load``."""
+    base = _complete(spark, f"{table}/bases")[-1:]
+    paths = [f"{table}/bases/{n}" for n in base]
+    paths += [f"{table}/loads/{n}" for n in _complete(spark, f"{table}/loads") if [n] > base]
+    if not paths:
+        return None
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:bases|loads)/(\d+)/[^/]*$", 1)
+    return spark.read.schema(VERSION_SCHEMA).parquet(*paths).withColumn("load", number)
 
-def _listed_days(spark: SparkSession, folder: str, prefix: str) -> list[dt.date]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(dt.date.fromisoformat(name[len(prefix):]))
-    return sorted(out)
 
+def _latest(versions: DataFrame, columns: list[str]) -> DataFrame:
+    """The latest version of each transaction."""
+    newest = F.max_by(F.struct(*columns[1:]), "load").alias("newest")
+    return versions.groupBy("transaction_id").agg(newest).select("transaction_id", "newest.*")
 
-def _version_paths(spark: SparkSession, root: str, before: dt.date, lookback_days: int | None) -> list[str]:
-    """Folders holding every version a merge on day ``before`` may need."""
-    if lookback_days:
-        days = [before - dt.timedelta(days=i) for i in range(1, lookback_days + 1)]
-        return [_day_path(root, d) for d in days if _exists(spark, _day_path(root, d))]
-    bases = [d for d in _listed_days(spark, f"{root.rstrip('/')}/bases", "base_day=") if d < before]
-    start = bases[-1] if bases else None
-    days = [d for d in _listed_days(spark, f"{root.rstrip('/')}/days", "load_day=") if d < before and (start is None or d > start)]
-    return ([_base_path(root, start)] if start else []) + [_day_path(root, d) for d in days]
 
+def merge_lines(spark: SparkSession, lines: DataFrame, table: str) -> None:
+    """Merge line items into the basket table at ``table``, as one load.
 
-def merge_day(
-    spark: SparkSession,
-    day_lines: DataFrame,
-    day: dt.date,
-    table_root: str,
-    lookback_days: int | None = None,
-) -> None:
-    """Merge one arrival day's line items into the basket table under ``table_root``.
-
-    The day's valid lines are pooled with the stored survivor lines of the
-    same transactions and regrouped once per transaction. A survivor is a
-    minimum, so pooling every earlier version gives the same survivors as
-    pooling only the latest one. By default earlier versions come from the
-    latest compacted base and the daily folders after it, which is exact
-    even when an id is reused months apart; ``lookback_days`` reads only
-    that many recent daily folders instead, which suits ids that are never
-    reused.
+    The valid lines are pooled with the stored survivors of the same
+    transactions and regrouped once per transaction. Stored versions are found by
+    transaction id alone, so an id that is used again after months is exact.
     """
-    new_rows = day_lines.filter(line_is_valid()).select(
-        "transaction_id", F.struct(*[F.col(c) for c in LINE_FIELDS]).alias("l")
-    )
-    recent = _version_paths(spark, table_root, day, lookback_days)
-    rows = new_rows
-    if recent:
-        earlier = (
-            _read_versions(spark, recent)
-            .select("transaction_id", F.explode("lines").alias("l"))
-            .join(new_rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        )
-        rows = new_rows.unionByName(earlier)
-    grouped = rows.groupBy("transaction_id").agg(F.array_sort(F.collect_list("l")).alias("all_lines"))
-    kept = grouped.select("transaction_id", survivors_of("all_lines").alias("lines"))
-    items = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["product_name"])))
+    table = table.rstrip("/")
+    new = lines.filter(line_is_valid()).select("transaction_id", F.struct(*LINE_FIELDS).alias("line"))
+    stored = _versions(spark, table)
+    if stored is not None:
+        touched = stored.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        new = new.unionByName(touched.select("transaction_id", F.explode("lines").alias("line")))
+    kept = new.groupBy("transaction_id").agg(F.array_sort(F.collect_list("line")).alias("every")).select("transaction_id", survivors_of("every").alias("lines"))
+    items = F.array_sort(F.array_distinct("lines.product_name"))
+    number = int(max(_names(spark, f"{table}/loads/*"), default=0)) + 1
     kept.select(
         "transaction_id",
         items.alias("items"),
         F.size(items).alias("num_items"),
-        F.to_date(F.array_max(F.transform("lines", lambda x: x["received_at"]))).alias("updated_on"),
+        F.to_date(F.array_max("lines.received_at")).alias("updated_on"),
         "lines",
-        F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz").alias("load_ts"),
-    ).write.mode("overwrite").parquet(_day_path(table_root, day))
+    ).write.parquet(f"{table}/loads/{number:09d}")
 
 
-def loaded_days(spark: SparkSession, table_root: str, days: list[dt.date]) -> list[dt.date]:
-    return [d for d in days if _exists(spark, _day_path(table_root, d))]
+def write_base(spark: SparkSession, table: str) -> None:
+    """Gather the latest version of every transaction, up to the latest load."""
+    table = table.rstrip("/")
+    last, versions = _complete(spark, f"{table}/loads")[-1:], _versions(spark, table)
+    if last and last != _complete(spark, f"{table}/bases")[-1:]:
+        _latest(versions, VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{table}/bases/{last[0]}")
 
 
-def compact(spark: SparkSession, table_root: str, through: dt.date) -> None:
-    """Write the latest version of every transaction loaded up to ``through`` as a base."""
-    paths = _version_paths(spark, table_root, through + dt.timedelta(days=1), None)
-    if not paths:
-        return
-    _latest(_read_versions(spark, paths)).write.mode("overwrite").parquet(_base_path(table_root, through))
+def loaded_days(spark: SparkSession, table: str) -> list[dt.date]:
+    return [dt.date.fromisoformat(name) for name in _names(spark, f"{table.rstrip('/')}/days/*")]
 
 
 def load_days(
     spark: SparkSession,
-    day_sources: dict[dt.date, str],
-    table_root: str,
-    resume: bool = True,
-    lookback_days: int | None = None,
-    compact_every: int = COMPACT_EVERY_DAYS,
+    sources: dict[dt.date, str],
+    table: str,
+    again: bool = False,
+    days_together: int = DAYS_TOGETHER,
+    loads_a_base: int = LOADS_A_BASE,
 ) -> None:
-    """Merge each day's source folder in date order; with ``resume`` skip completed days.
+    """Merge the Parquet folder of each arrival day that is not loaded yet, in date order.
 
-    In the exact mode a compacted base is written every ``compact_every``
-    loaded days, so each merge reads one base and a bounded number of
-    daily folders.
+    ``again`` merges days that are loaded too.
     """
-    days = sorted(day_sources)
-    done = set(loaded_days(spark, table_root, days)) if resume else set()
-    since = 0
-    for day in days:
-        if day not in done:
-            merge_day(spark, spark.read.schema(LINE_ITEM_SCHEMA).parquet(day_sources[day]), day, table_root, lookback_days)
-        since += 1
-        if lookback_days is None and since >= compact_every and not _exists(spark, _base_path(table_root, day)):
-            compact(spark, table_root, day)
-            since = 0
-        elif since >= compact_every:
-            since = 0
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("transaction_id").orderBy(F.col("load_ts").desc())
-    return versions.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
-def basket_table(spark: SparkSession, table_root: str) -> DataFrame:
+    table = table.rstrip("/")
+    done = set() if again else set(loaded_days(spark, table))
+    waiting = sorted(set(sources) - done)
+    for at in range(0, len(waiting), days_together):
+        days = waiting[at : at + days_together]
+        merge_lines(spark, spark.read.schema(LINE_ITEM_SCHEMA).parquet(*[sources[d] for d in days]), table)
+        for day in days:
+            fs, marker = _fs(spark, f"{table}/days/{day.isoformat()}")
+            fs.create(marker, True).close()
+        base = _complete(spark, f"{table}/bases")[-1:]
+        if sum([n] > base for n in _complete(spark, f"{table}/loads")) >= loads_a_base:
+            write_base(spark, table)
+
+
+def basket_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged basket table: each transaction's latest version."""
-    last = _listed_days(spark, f"{table_root.rstrip('/')}/days", "load_day=")
-    if not last:
-        return spark.createDataFrame([], "transaction_id string, items array<string>, num_items int, updated_on date")
-    paths = _version_paths(spark, table_root, last[-1] + dt.timedelta(days=1), None)
-    return _latest(_read_versions(spark, paths)).select("transaction_id", "items", "num_items", "updated_on")
+    versions = _versions(spark, table.rstrip("/"))
+    if versions is None:
+        return spark.createDataFrame([], VERSION_SCHEMA).select(*BASKET_COLUMNS)
+    return _latest(versions, BASKET_COLUMNS)

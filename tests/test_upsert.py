@@ -36,7 +36,7 @@ def test_reused_id_months_apart_is_merged_exactly(spark):
         late.date(): [line("T1", "P3", "Tea", late, late)],
     }
     sources, table = stage(spark, days)
-    U.load_days(spark, sources, table, compact_every=2)
+    U.load_days(spark, sources, table, days_together=1, loads_a_base=2)
     got = {r["transaction_id"]: (r["items"], r["updated_on"]) for r in U.basket_table(spark, table).collect()}
     all_lines = spark.createDataFrame([r for rows in days.values() for r in rows], LINE_ITEM_SCHEMA)
     want = {r["transaction_id"]: r["items"] for r in baskets_from_lines(all_lines).collect()}
@@ -51,11 +51,12 @@ def test_reload_and_resume_give_the_same_table(spark):
     }
     sources, table = stage(spark, days)
     first = dict(list(sorted(sources.items()))[:2])
+    assert U.basket_table(spark, table).count() == 0
     U.load_days(spark, first, table)
-    U.load_days(spark, sources, table)
+    U.load_days(spark, sources, table, days_together=2, loads_a_base=3)
+    assert U.loaded_days(spark, table) == sorted(sources)
     once = sorted(map(tuple, U.basket_table(spark, table).collect()))
-    last = max(sources)
-    U.merge_day(spark, spark.read.parquet(sources[last]), last, table)
+    U.load_days(spark, {day: sources[day] for day in sorted(sources)[1:3]}, table, again=True)
     assert sorted(map(tuple, U.basket_table(spark, table).collect())) == once
     items = {r["transaction_id"]: r["items"] for r in U.basket_table(spark, table).collect()}
     assert items["T0"] == ["Bread"] + [f"Item{i}" for i in range(5)]
