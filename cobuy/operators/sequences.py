@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobuy.functions.exprs import label
-from cobuy.functions.ranking import global_rank
+from cobuy.functions.ranking import global_rank, top_k_per_group
 from cobuy.sources.tables import cut_lineage
 
 # Baskets above which a customer's sequence takes the distributed path.
@@ -182,3 +182,37 @@ def purchase_sequences(
         F.col("freq").cast("long"),
         (F.col("freq") / F.lit(c)).alias("support"),
     )
+
+
+def next_purchases(baskets: DataFrame, patterns: DataFrame, top_n: int = 3) -> DataFrame:
+    """What customers who bought the items of a customer's last basket went on to buy.
+
+    ``patterns`` are those of ``purchase_sequences`` over the same ``baskets``. A
+    step is a frequent pattern of two items bought one after the other. Its
+    ``confidence`` is the share of customers who bought the first item and later
+    the second; ``lift`` compares it with the share who ever bought the second.
+    A step applies if the last basket holds the first item but not the second.
+    Per customer, the best step for each product counts, in order of lift,
+    confidence and names, and the first ``top_n`` products are returned.
+    """
+    order = [F.col("lift").desc(), F.col("confidence").desc(), F.col("bought").asc(), F.col("product_name").asc()]
+    single = patterns.filter(F.col("num_items") == 1).select(F.col("pattern")[0][0].alias("item"), "freq", "support")
+    steps = (
+        patterns.filter((F.size("pattern") == 2) & (F.col("num_items") == 2))
+        .select(F.col("pattern")[0][0].alias("bought"), F.col("pattern")[1][0].alias("product_name"), F.col("freq").alias("both"))
+        .filter(F.col("bought") != F.col("product_name"))
+        .join(single.select(F.col("item").alias("bought"), F.col("freq").alias("first")), "bought")
+        .join(single.select(F.col("item").alias("product_name"), F.col("support").alias("share")), "product_name")
+        .withColumn("confidence", F.col("both") / F.col("first"))
+        .withColumn("lift", F.col("confidence") / F.col("share"))
+        .select("bought", "product_name", "confidence", "lift")
+    )
+    last = baskets.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max_by("items", F.struct("timestamp", "transaction_id")).alias("items"))
+    applies = (
+        last.select("customer_id", "items", F.explode("items").alias("bought"))
+        .join(steps, "bought")
+        .filter(~F.array_contains("items", F.col("product_name")))
+        .drop("items")
+    )
+    best = top_k_per_group(applies, ["customer_id", "product_name"], order, 1).drop("rank")
+    return top_k_per_group(best, ["customer_id"], order, top_n).select("customer_id", "rank", "product_name", "bought", "confidence", "lift")

@@ -22,7 +22,10 @@ from cobuy.operators import clean as C
 from cobuy.operators import explore as E
 from cobuy.operators import insights as I
 from cobuy.operators import mining as M
+from cobuy.operators import multilevel, revenue
 from cobuy.operators import recommend as R
+from cobuy.operators import sequences as SEQ
+from cobuy.operators.backtest import backtest
 from cobuy.sources import tables as T
 
 MIN_SUPPORT = 0.01
@@ -311,10 +314,34 @@ def seed_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
     """Frequent purchase sequences of up to three items across customers' baskets."""
-    from cobuy.operators.sequences import purchase_sequences as mine_sequences
-
     b = till_baskets(spark, data_dir, keep=("timestamp", "customer_id"))
-    return mine_sequences(T.cut_lineage(b, "baskets"), min_support, 3)
+    return SEQ.purchase_sequences(T.cut_lineage(b, "baskets"), min_support, 3)
+
+
+def next_purchase_recommendations(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Up to three products for each customer's next visit, from the order in which customers buy."""
+    b = T.cut_lineage(till_baskets(spark, data_dir, keep=("timestamp", "customer_id")), "baskets")
+    # Steps have two items, so longer patterns need not be mined.
+    return SEQ.next_purchases(b, SEQ.purchase_sequences(b, min_support, max_items=2), 3)
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str, since: str = "2025-10-01") -> DataFrame:
+    """Monthly hit rates of checkout recommendations on baskets from ``since`` on, mined from those before."""
+    b = T.cut_lineage(till_baskets(spark, data_dir, keep=("timestamp",)), "baskets")
+    before = F.col("timestamp") < F.lit(since).cast("timestamp_ntz")
+    training = b.filter(before)
+    rules = M.association_rules(M.mine_itemsets(training, MIN_SUPPORT, persist_input=False), MIN_CONFIDENCE)
+    return backtest(training, b.filter(~before), rules, 3)
+
+
+def revenue_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Product sets that bring in at least ``min_share`` of all revenue, however rare."""
+    return revenue.revenue_itemsets(clean_lines(spark, data_dir), min_share)
+
+
+def multilevel_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between single products and whole categories."""
+    return multilevel.multilevel_rules(till_baskets(spark, data_dir), T.catalog(spark, data_dir), MIN_SUPPORT, MIN_CONFIDENCE)
 
 
 # ---------------------------------------------------------------- summaries
