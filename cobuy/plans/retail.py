@@ -22,7 +22,7 @@ from cobuy.operators import clean as C
 from cobuy.operators import explore as E
 from cobuy.operators import insights as I
 from cobuy.operators import mining as M
-from cobuy.operators import multilevel, revenue
+from cobuy.operators import multilevel, revenue, significance
 from cobuy.operators import recommend as R
 from cobuy.operators import sequences as SEQ
 from cobuy.operators.backtest import backtest
@@ -344,6 +344,11 @@ def multilevel_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return multilevel.multilevel_rules(till_baskets(spark, data_dir), T.catalog(spark, data_dir), MIN_SUPPORT, MIN_CONFIDENCE)
 
 
+def significant_rules(spark: SparkSession, data_dir: str, false_share: float = 0.05) -> DataFrame:
+    """Association rules that are neither chance finds nor explained by a simpler rule."""
+    return significance.significant_rules(mined(spark, data_dir), MIN_CONFIDENCE, false_share)
+
+
 # ---------------------------------------------------------------- summaries
 
 

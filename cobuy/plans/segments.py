@@ -7,6 +7,9 @@ with its own basket count N and bound ``ceil(min_support * N)`` (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from cobuy.functions.ranking import rank_per_group
 from cobuy.operators import clean as C
 from cobuy.operators import mining as M
 from cobuy.operators.baskets import baskets_from_lines
+from cobuy.operators.sequences import purchase_sequences
 from cobuy.plans import retail
 from cobuy.sources import tables as T
 
@@ -53,6 +57,22 @@ def rules_by_weekday(
     return rank_per_group(rules, ["weekday"], rule_order()).select("weekday", "rank", *RULE_COLUMNS)
 
 
+def purchase_sequences_by_month(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:
+    """Frequent purchase sequences of each calendar month, over the customers who bought in it."""
+    b = retail.till_baskets(spark, data_dir, keep=("timestamp", "customer_id")).filter(F.col("customer_id").isNotNull())
+    b = T.cut_lineage(b.withColumn("month", F.date_format("timestamp", "yyyy-MM")), "baskets")
+    months = sorted(r["month"] for r in b.select("month").distinct().collect())
+
+    def mine(month: str) -> DataFrame:
+        return purchase_sequences(b.filter(F.col("month") == month), min_support).select(F.lit(month).alias("month"), "*")
+
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(mine, months))
+    if not found:
+        return purchase_sequences(b, min_support).select(F.lit("").alias("month"), "*")
+    return reduce(DataFrame.unionByName, found)
+
+
 def rule_drift(spark: SparkSession, data_dir: str, min_support: float = 0.02, min_confidence: float = retail.MIN_CONFIDENCE) -> DataFrame:
     """Each month's rules against the previous month's: new, gone or kept.
 

@@ -43,47 +43,31 @@ def _jvm_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def staged_overwrite(frames: dict[str, DataFrame], targets: dict[str, str]) -> dict[str, int]:
-    """Write every frame, then replace each target with its staged copy.
-
-    All frames are first written to fresh staging folders next to their
-    targets; only when every one succeeded are targets overwritten from the
-    staged files, so a failure while computing leaves earlier outputs whole.
-    The staging folders, made by this call, are removed afterwards.
-    Returns rows written per name.
-    """
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staged = {name: f"{targets[name].rstrip('/')}.staging-{tag}" for name in frames}
-    for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(staged[name])
-    counts = {}
-    for name in frames:
-        back = spark.read.parquet(staged[name])
-        back.write.mode("overwrite").parquet(targets[name])
-        counts[name] = spark.read.parquet(targets[name]).count()
-    for name in frames:
-        fs, hpath = _jvm_fs(spark, staged[name])
-        fs.delete(hpath, True)
-    return counts
-
-
-def write_results(results: dict[str, DataFrame], out_dir: str, csv_copy: bool = False) -> DataFrame:
-    """Save ``itemsets``, ``rules`` and ``insights`` under ``out_dir``, replacing old saves.
-
-    Each result is conformed to its declared schema, so an empty result is
-    still written with its columns. Returns (name, num_rows) per result.
+def write_results(results: dict[str, DataFrame], out_dir: str, csv_copy: bool = False, summary: DataFrame | None = None) -> DataFrame:
+    """Save results under ``out_dir`` and make them the current ones, all at once.
+
+    They go to a folder of their own, a run, which readers ignore until one
+    small file marks it as complete; a failure before that leaves what was saved
+    earlier as it is. Results that this call does not save keep their latest version.
+    ``itemsets``, ``rules`` and ``insights`` are conformed to their declared schemas, so
+    an empty result still has its columns. ``summary`` is saved as a document.
+    Returns (name, num_rows) per result.
     """
     spark = next(iter(results.values())).sparkSession
-    frames = {name: conform(df, RESULT_SCHEMAS[name]) for name, df in results.items()}
-    targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in frames}
-    counts = staged_overwrite(frames, targets)
-    if csv_copy:
-        for name in frames:
-            write_readable_csv(spark.read.parquet(targets[name]), f"{out_dir.rstrip('/')}/{name}_csv")
-    return spark.createDataFrame([(n, int(c)) for n, c in counts.items()], "name string, num_rows bigint")
+    run_dir = f"{out_dir.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    counts = []
+    for name, df in results.items():
+        schema = RESULT_SCHEMAS.get(name)
+        (conform(df, schema) if schema else df).write.parquet(f"{run_dir}/{name}")
+        saved = spark.read.parquet(f"{run_dir}/{name}")
+        counts.append((name, saved.count()))
+        if csv_copy:
+            write_readable_csv(saved, f"{run_dir}/{name}_csv")
+    if summary is not None:
+        write_summary(summary, f"{run_dir}/summary")
+    fs, marker = _jvm_fs(spark, f"{run_dir}/{PUBLISHED}")
+    fs.create(marker, False).close()
+    return spark.createDataFrame(counts, "name string, num_rows bigint")
 
 
 def write_readable_csv(df: DataFrame, path: str) -> None:
@@ -92,37 +76,30 @@ def write_readable_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def new_run(out_dir: str) -> str:
-    """A folder for the outputs of one run; readers ignore it until it is published."""
-    return f"{out_dir.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def publish(spark: SparkSession, run_dir: str) -> None:
-    """Make a finished run the current one, by creating one small file in it."""
-    fs, path = _jvm_fs(spark, f"{run_dir}/{PUBLISHED}")
-    fs.create(path, False).close()
+def saved_path(spark: SparkSession, out_dir: str, name: str) -> str:
+    """Where the latest complete run that saved ``name`` keeps it; without one, its place in the folder itself."""
+    out_dir = out_dir.rstrip("/")
 
+    def runs_with(file: str) -> set[str]:
+        fs, path = _jvm_fs(spark, f"{out_dir}/run-*/{file}")
+        return {str(s.getPath().getParent()) for s in fs.globStatus(path) or []}
 
-def current_run(spark: SparkSession, out_dir: str) -> str:
-    """The latest published run under ``out_dir``, or the folder itself if it has none."""
-    fs, path = _jvm_fs(spark, f"{out_dir.rstrip('/')}/run-*/{PUBLISHED}")
-    found = [str(s.getPath().getParent()) for s in fs.globStatus(path) or []]
-    return max(found, default=out_dir.rstrip("/"))
+    return f"{max(runs_with(PUBLISHED) & runs_with(name), default=out_dir)}/{name}"
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str, empty_ok: bool = False) -> DataFrame:
-    """Reload a saved result of the current run with its declared types.
+    """Reload the latest save of a result with its declared types.
 
     A missing result raises, and so does an empty one unless ``empty_ok``.
     """
-    path = f"{current_run(spark, out_dir)}/{name}"
+    path = saved_path(spark, out_dir, name)
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingResultError(f"saved {name} not found at {path}") from exc
     if not empty_ok and df.isEmpty():
         raise MissingResultError(f"saved {name} at {path} is empty")
-    return conform(df, RESULT_SCHEMAS[name])
+    return conform(df, RESULT_SCHEMAS[name]) if name in RESULT_SCHEMAS else df
 
 
 def summary_document(row: DataFrame, algorithm: str = "FP-Growth", notes: str | None = None) -> DataFrame:

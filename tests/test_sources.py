@@ -9,7 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cobuy.functions.errors import DatasetError, MissingResultError
+from cobuy.functions.errors import DatasetError, MissingResultError, ThresholdError
 from cobuy.functions.schemas import LINE_ITEM_SCHEMA
 from cobuy.plans import jobs, retail
 from cobuy.sources import lines as SL
@@ -154,7 +154,7 @@ def test_insight_job_saves_rows_per_type(spark, sf_small):
     out, (path, catalog) = fresh(), small_inputs(spark, sf_small)
     jobs.run_mining(spark, path, out)
     feed = jobs.run_insights(spark, out, catalog)
-    saved = spark.read.parquet(f"{RS.current_run(spark, out)}/insight_counts").collect()
+    saved = RS.read_result(spark, out, "insight_counts").collect()
     assert sum(r[1] for r in saved) == feed.count() > 0
 
 
@@ -165,3 +165,54 @@ def test_rules_follow_changed_data_in_one_session(spark, sf_small):
     first = retail.mine_itemsets(spark, folder).count()
     lines.limit(1).write.mode("overwrite").parquet(f"{folder}/basket_lines.parquet")
     assert retail.mine_itemsets(spark, folder).count() <= 1 < first
+
+
+def test_what_was_saved_last_is_read_and_the_rest_stays(spark, sf_small):
+    out, (path, catalog) = fresh(), small_inputs(spark, sf_small)
+    jobs.run_analysis(spark, path, catalog, out)
+    feed = RS.read_result(spark, out, "insights").count()
+    few = RS.read_result(spark, out, "rules").limit(2)
+    RS.write_results({"rules": few}, out, csv_copy=True)
+    assert RS.read_result(spark, out, "rules").count() == 2
+    jobs.run_mining(spark, path, out)
+    assert RS.read_result(spark, out, "rules").count() > 2
+    assert RS.read_result(spark, out, "insights").count() == feed
+    assert spark.read.option("header", True).csv(RS.saved_path(spark, out, "rules_csv")).count() == 2
+
+
+def test_first_run_makes_its_input_once(spark, sf_small):
+    folder, (_, catalog) = fresh(), small_inputs(spark, sf_small)
+    seeds = spark.read.parquet(os.path.join(sf_small, "companion_seeds.parquet"))
+    path, other = f"{folder}/lines.csv", f"{folder}/other.csv"
+    with pytest.raises(ThresholdError):
+        jobs.run_first_analysis(spark, path, catalog, seeds, f"{folder}/out", min_support=0.0)
+    assert not os.path.exists(path)
+    row = jobs.run_first_analysis(spark, path, catalog, seeds, f"{folder}/out", n=500).first()
+    files = sorted(os.listdir(path))
+    assert jobs.run_first_analysis(spark, path, catalog, seeds, f"{folder}/out", n=900).first() == row
+    assert sorted(os.listdir(path)) == files and 500 <= row.raw_row_count <= 4020 and row.num_transactions <= 500
+    assert jobs.run_first_analysis(spark, other, catalog, seeds, f"{folder}/out", n=500).first() == row
+
+
+def test_overview_of_saved_results(spark, sf_small):
+    out, (path, catalog) = fresh(), small_inputs(spark, sf_small)
+    with pytest.raises(MissingResultError, match="itemsets"):
+        jobs.overview_of_saved(spark, out)
+    jobs.run_mining(spark, path, out)
+    before = jobs.overview_of_saved(spark, out).first()
+    assert before.num_transactions is None and before.num_products is None and before.num_rules > 0
+    jobs.run_analysis(spark, path, catalog, out)
+    assert tuple(jobs.overview_of_saved(spark, out).first())[:2] == tuple(retail.basket_stats(spark, sf_small).first())
+
+
+def test_dashboard_tables_equal_their_sources(spark, sf_small):
+    out, (path, catalog) = fresh(), small_inputs(spark, sf_small)
+    jobs.run_mining(spark, path, out)
+    shown = jobs.run_dashboard(spark, out, catalog)
+    counts = {r.chart: r["count"] for r in shown.groupBy("chart").count().collect()}
+    assert counts["Association Rules"] == retail.association_rules(spark, sf_small).count()
+    edges = shown.filter("chart = 'Association Network'").selectExpr("items[0]", "target", "lift")
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, retail.network_edges(spark, sf_small).collect()))
+    assert RS.read_result(spark, out, "top_products").count() == counts["Top Products"]
+    jobs.run_mining(spark, path, out, min_support=1.0)
+    assert jobs.run_dashboard(spark, out, catalog).count() == 0
