@@ -22,7 +22,9 @@ with equal ids follow each other by text.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -219,16 +221,32 @@ def with_edits(docs: DataFrame) -> DataFrame:
     return in_order(docs).select("doc_id", "text", "closing").mapInArrow(run, kinds)
 
 
-def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 24, width: int = 20) -> DataFrame:
+def band_shape(n: int) -> tuple[int, int]:
+    """How many bands to use among ``n`` fingerprints, and how many bits in each.
+
+    A band's bits grow with the logarithm of ``n``, so unrelated texts that share
+    a value stay equally rare in a corpus of any size. The number of bands then
+    makes up for it: nine in ten copies with a likeness of 0.85 share a value.
+    """
+    width = max(n, 1).bit_length() + 5
+    return math.ceil(math.log(0.1) / math.log(1 - ((1 + 0.85) / 2) ** width)), width
+
+
+def near_copies(prints: DataFrame, least: float = 0.8, shape: tuple[int, int] | None = None) -> DataFrame:
     """``prints`` with ``near_id``: the smallest id among the near copies that a text's bands led to, or its own.
 
-    ``prints`` has ``doc_id`` and ``fingerprint``. Each band samples ``width``
-    bits of the two longest octaves that a text fills. Equal fingerprints
-    count once. Those that share a band's value are verified against the first
-    of them; those that fail get the first among themselves, until none is
-    left. The first two turns are joins, which split large groups over tasks;
-    the few that are left then finish value by value.
+    ``prints`` has ``doc_id`` and ``fingerprint``. Each band samples bits of the two
+    longest octaves that a text fills; ``shape`` is the number of bands and their
+    bits, by default that of ``band_shape``. Equal fingerprints count once. Values
+    that only one text has are dropped first. Texts that share a band's value are
+    verified against the first of them; those that fail get the first among
+    themselves, until none is left. The first two turns are joins, which split
+    large groups over tasks; the few that are left then finish value by value.
     """
+    own_key = F.unhex(F.md5("fingerprint"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    distinct = saved(distinct.withColumn("row", F.monotonically_increasing_id()), "prints")
+    bands, width = shape or band_shape(distinct.count())
     rng = np.random.default_rng(12)
     sampled = np.stack([rng.choice(128, width, replace=False) for _ in range(bands)])
 
@@ -260,18 +278,23 @@ def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 24, width: i
             waiting = others[~close]
         return pa.table({"row": rows["row"], "near": rows["first"].take(pa.array(leader))})
 
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("row", F.monotonically_increasing_id()), "prints")
-    left = saved(distinct.mapInArrow(keys, "first long, row long, keys array<long>").select("first", "row", F.explode(F.array_distinct("keys")).alias("key")), "bands")
-    links = distinct.select("row", F.col("first").alias("near"))
+    every = distinct.mapInArrow(keys, "first long, row long, keys array<long>").select("first", "row", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = saved(every.groupBy("key").count().filter("count > 1").select("key"), "shared")
+    left = saved(every.join(shared, "key"), "bands")
+    links = []
     own, other = distinct.select("row", "fingerprint"), distinct.select(F.col("row").alias("lead"), F.col("fingerprint").alias("lead_print"))
     for _ in range(2):
         leaders = left.groupBy("key").agg(F.min(F.struct("first", "row")).alias("leader"), F.count("*").alias("n")).filter("n > 1")
         leaders = saved(leaders.select("key", F.col("leader.first").alias("near"), F.col("leader.row").alias("lead")), "leaders")
         met = saved(left.join(leaders, "key").filter("row <> lead"), "met")
-        pairs = met.select("row", "lead", "near").distinct().join(own, "row").join(other, "lead")
-        verified = saved(pairs.select("row", "lead", "near", (alike("fingerprint", "lead_print") >= least).alias("close")), "verified")
-        links = links.union(verified.filter("close").select("row", "near"))
+        pairs = saved(met.select("row", "lead", "near").distinct(), "pairs")
+        verified = saved(pairs.join(own, "row").join(other, "lead").select("row", "lead", "near", (alike("fingerprint", "lead_print") >= least).alias("close")), "verified")
+        links.append(verified.filter("close").select("row", "near"))
         left = saved(met.join(verified.filter("NOT close").select("row", "lead"), ["row", "lead"]).select("first", "row", "key"), "left")
-    links = links.union(left.join(own, "row").groupBy("key").applyInArrow(finish, "row long, near long"))
-    near = saved(links.groupBy("row").agg(F.min("near").alias("near_id")).join(own, "row").select("fingerprint", "near_id"), "near")
-    return prints.join(near, "fingerprint").select(*prints.columns, "near_id")
+    links.append(left.join(own, "row").groupBy("key").applyInArrow(finish, "row long, near long"))
+    near = reduce(DataFrame.union, links).groupBy("row").agg(F.min("near").alias("near"))
+    # Only texts with a copy need to be looked up, by a short key in place of the fingerprint.
+    near = distinct.join(near, "row", "left").select(own_key.alias("own_key"), F.least("near", "first").alias("near_id"), "copies", "first")
+    near = saved(near.filter("copies > 1 OR near_id <> first").select("own_key", "near_id"), "near")
+    found = prints.withColumn("own_key", own_key).join(near, "own_key", "left")
+    return found.select(*prints.columns, F.coalesce("near_id", "doc_id").alias("near_id"))

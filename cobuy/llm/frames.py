@@ -31,7 +31,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     not the steps before, and what a step decided is fixed once.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
