@@ -21,7 +21,7 @@ from cobuy.functions.exprs import rule_order
 from cobuy.functions.ranking import global_rank
 from cobuy.operators import clean as C
 from cobuy.operators import mining as M
-from cobuy.operators.recommend import checkout_recommendations
+from cobuy.operators.recommend import checkout_recommendations, ranked_for_lookup
 from cobuy.streaming import logs as L
 from cobuy.streaming.lines import read_line_stream, state_baskets, transaction_state, with_event_time
 
@@ -111,12 +111,12 @@ def run_stream_checkout(
 ) -> None:
     """Recommendations for every basket touched by a batch, from rules fixed beforehand.
 
-    The rules are saved once before the stream starts and read back as a
-    static table. Each touched transaction gets one row holding its current
+    The rules are ranked and saved once, before the stream first starts; when it
+    resumes, it keeps to them and ignores ``rules``. Each touched transaction gets one row holding its current
     list (possibly empty), which replaces earlier lists for it.
     """
     rules_path = f"{out_dir}/rules_in_use"
-    rules.select(*RULE_COLUMNS).write.mode("overwrite").parquet(rules_path)
+    ranked_for_lookup(rules).write.mode("ignore").parquet(rules_path)
     fixed = spark.read.parquet(rules_path)
     state = transaction_state(read_line_stream(spark, source, max_files), lateness)
 
