@@ -18,7 +18,7 @@ from cobuy.functions.exprs import rule_order
 from cobuy.functions.ranking import rank_per_group
 from cobuy.operators import clean as C
 from cobuy.operators import mining as M
-from cobuy.operators.baskets import baskets_from_lines
+from cobuy.operators.baskets import baskets, baskets_from_lines
 from cobuy.operators.sequences import purchase_sequences
 from cobuy.plans import retail
 from cobuy.sources import tables as T
@@ -128,8 +128,8 @@ def scale_profile(
     member = F.filter(F.array(*[F.lit(k) for k in sizes]), lambda k: F.month("timestamp") <= k)
     tagged = raw.filter(in_year).withColumn("months", F.explode(member))
     raw_counts = tagged.groupBy("months").agg(F.count(F.lit(1)).cast("long").alias("raw_row_count"))
-    clean = C.dedup_lines(raw.filter(in_year))
-    b = baskets_from_lines(raw.filter(in_year), keep=("timestamp",)).withColumn("months", F.explode(member))
+    clean = T.cut_lineage(C.dedup_lines(raw.filter(in_year)).select("transaction_id", "product_name", "timestamp"), "clean-lines")
+    b = baskets(clean, keep=("timestamp",)).withColumn("months", F.explode(member))
     names = (
         clean.select("product_name", F.explode(member).alias("months"))
         .groupBy("months")
