@@ -22,7 +22,7 @@ from cobuy.operators import clean as C
 from cobuy.operators import explore as E
 from cobuy.operators import insights as I
 from cobuy.operators import mining as M
-from cobuy.operators import multilevel, revenue, significance
+from cobuy.operators import missions, multilevel, placement, revenue, significance
 from cobuy.operators import recommend as R
 from cobuy.operators import sequences as SEQ
 from cobuy.operators.backtest import backtest
@@ -349,6 +349,23 @@ def significant_rules(spark: SparkSession, data_dir: str, false_share: float = 0
     return significance.significant_rules(mined(spark, data_dir), MIN_CONFIDENCE, false_share)
 
 
+def placement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shelf groups for all products, so that those bought together stand together."""
+    return placement.placement_groups(T.cut_lineage(till_baskets(spark, data_dir).select("items"), "baskets"))
+
+
+def shopping_missions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The mission of each basket, one of eight kinds of trips by mix of categories.
+
+    The missions themselves, with their number of baskets and mean profile, are
+    saved as Parquet in the new folder ``out``, by default one in the session's shared folder.
+    """
+    profiles, categories = missions.category_profiles(till_baskets(spark, data_dir), T.catalog(spark, data_dir))
+    assigned, summary = missions.shopping_missions(profiles, categories)
+    summary.coalesce(1).write.parquet(out or T.scratch_dir(spark, "missions"))
+    return assigned
+
+
 # ---------------------------------------------------------------- summaries
 
 
