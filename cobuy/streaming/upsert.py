@@ -4,9 +4,12 @@ The basket table is a series of loads (``loads/<number>``). A load holds the new
 version of every transaction that its lines touch, with the surviving lines.
 Since the survivor of a product is a minimum, keeping only survivors is enough
 for the rule of ``dedup_lines`` to hold across loads, and taking in the same lines
-twice changes nothing. After some loads a base (``bases/<number>``) gathers the
-latest version of every transaction, so a merge reads one base and a bounded
-number of loads, however long the history is.
+twice changes nothing. Each load lists the older versions that it takes the place
+of (``replaced/<number>``), so stored lines move only where they change: a merge looks
+up transaction ids and fetches the lines of the few that are stored already.
+After some loads a base (``bases/<number>``) gathers the latest version of every
+transaction, so a merge reads one base and a bounded number of loads, however
+long the history is.
 
 Days that wait are merged together, so catching up costs a few jobs and not one
 a day. A day counts as loaded once its marker (``days/<date>``) is there. The
@@ -41,6 +44,7 @@ VERSION_SCHEMA = (
     .add("lines", ArrayType(_LINE))
 )
 BASKET_COLUMNS = VERSION_SCHEMA.names[:-1]
+REPLACED_SCHEMA = StructType().add("transaction_id", StringType()).add("load", StringType())
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,21 +64,19 @@ def _complete(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getParent().getName() for s in fs.globStatus(path) or [])
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """Every version that may be a transaction's latest, with the number of its ``load``."""
+def _latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest version of every transaction, with the number of its ``load``."""
     base = _complete(spark, f"{table}/bases")[-1:]
-    paths = [f"{table}/bases/{n}" for n in base]
-    paths += [f"{table}/loads/{n}" for n in _complete(spark, f"{table}/loads") if [n] > base]
+    loads = [n for n in _complete(spark, f"{table}/loads") if [n] > base]
+    paths = [f"{table}/bases/{n}" for n in base] + [f"{table}/loads/{n}" for n in loads]
     if not paths:
         return None
     number = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:bases|loads)/(\d+)/[^/]*$", 1)
-    return spark.read.schema(VERSION_SCHEMA).parquet(*paths).withColumn("load", number)
-
-
-def _latest(versions: DataFrame, columns: list[str]) -> DataFrame:
-    """The latest version of each transaction."""
-    newest = F.max_by(F.struct(*columns[1:]), "load").alias("newest")
-    return versions.groupBy("transaction_id").agg(newest).select("transaction_id", "newest.*")
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(*paths).withColumn("load", number)
+    if not loads:
+        return versions
+    replaced = spark.read.schema(REPLACED_SCHEMA).parquet(*[f"{table}/replaced/{n}" for n in loads])
+    return versions.join(replaced, REPLACED_SCHEMA.names, "left_anti")
 
 
 def merge_lines(spark: SparkSession, lines: DataFrame, table: str) -> None:
@@ -86,28 +88,33 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table: str) -> None:
     """
     table = table.rstrip("/")
     new = lines.filter(line_is_valid()).select("transaction_id", F.struct(*LINE_FIELDS).alias("line"))
-    stored = _versions(spark, table)
-    if stored is not None:
-        touched = stored.join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    number = f"{int(max(_names(spark, f'{table}/{{loads,replaced}}/*'), default=0)) + 1:09d}"
+    replaced = f"{table}/replaced/{number}"
+    stored = _latest(spark, table)
+    if stored is None:
+        spark.createDataFrame([], REPLACED_SCHEMA).write.parquet(replaced)
+    else:
+        known = stored.select(*REPLACED_SCHEMA.names).join(new.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        known.write.parquet(replaced)
+        touched = stored.join(spark.read.schema(REPLACED_SCHEMA).parquet(replaced), REPLACED_SCHEMA.names, "left_semi")
         new = new.unionByName(touched.select("transaction_id", F.explode("lines").alias("line")))
     kept = new.groupBy("transaction_id").agg(F.array_sort(F.collect_list("line")).alias("every")).select("transaction_id", survivors_of("every").alias("lines"))
     items = F.array_sort(F.array_distinct("lines.product_name"))
-    number = int(max(_names(spark, f"{table}/loads/*"), default=0)) + 1
     kept.select(
         "transaction_id",
         items.alias("items"),
         F.size(items).alias("num_items"),
         F.to_date(F.array_max("lines.received_at")).alias("updated_on"),
         "lines",
-    ).write.parquet(f"{table}/loads/{number:09d}")
+    ).write.parquet(f"{table}/loads/{number}")
 
 
 def write_base(spark: SparkSession, table: str) -> None:
     """Gather the latest version of every transaction, up to the latest load."""
     table = table.rstrip("/")
-    last, versions = _complete(spark, f"{table}/loads")[-1:], _versions(spark, table)
+    last = _complete(spark, f"{table}/loads")[-1:]
     if last and last != _complete(spark, f"{table}/bases")[-1:]:
-        _latest(versions, VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{table}/bases/{last[0]}")
+        _latest(spark, table).select(*VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{table}/bases/{last[0]}")
 
 
 def loaded_days(spark: SparkSession, table: str) -> list[dt.date]:
@@ -142,7 +149,5 @@ def load_days(
 
 def basket_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged basket table: each transaction's latest version."""
-    versions = _versions(spark, table.rstrip("/"))
-    if versions is None:
-        return spark.createDataFrame([], VERSION_SCHEMA).select(*BASKET_COLUMNS)
-    return _latest(versions, BASKET_COLUMNS)
+    latest = _latest(spark, table.rstrip("/"))
+    return (spark.createDataFrame([], VERSION_SCHEMA) if latest is None else latest).select(*BASKET_COLUMNS)

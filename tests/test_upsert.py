@@ -60,3 +60,19 @@ def test_reload_and_resume_give_the_same_table(spark):
     assert sorted(map(tuple, U.basket_table(spark, table).collect())) == once
     items = {r["transaction_id"]: r["items"] for r in U.basket_table(spark, table).collect()}
     assert items["T0"] == ["Bread"] + [f"Item{i}" for i in range(5)]
+
+
+def test_reading_and_merging_leave_untouched_baskets_where_they_are(spark):
+    # Made-up lines for the test: of three transactions, one gets a late line.
+    late = D0 + dt.timedelta(days=1)
+    days = {
+        D0.date(): [line(f"T{i}", "P1", "Bread", D0, D0) for i in range(3)],
+        late.date(): [line("T1", "P2", "Milk", D0, late)],
+    }
+    sources, table = stage(spark, days)
+    U.load_days(spark, sources, table, days_together=1)
+    replaced = spark.read.parquet(f"{table}/replaced/*").collect()
+    assert [tuple(r) for r in replaced] == [("T1", "000000001")]
+    merged = U.basket_table(spark, table)
+    assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert {r["transaction_id"]: r["items"] for r in merged.collect()} == {"T0": ["Bread"], "T1": ["Bread", "Milk"], "T2": ["Bread"]}
