@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cobuy.sources.tables import cut_lineage
 
+#: Promising sets of a level, up to which every task gets them all and no remainder has to move.
+SENT_WHOLE = 100_000
+
 
 def grow_sets(
     remainders: DataFrame,
@@ -37,7 +40,9 @@ def grow_sets(
         grown = extend(remainders)
         sets = cut_lineage(grown.groupBy("items").agg(*measures).filter(promising), "sets")
         levels.append(sets)
-        if sets.isEmpty():
+        found = sets.count()
+        if not found:
             return reduce(DataFrame.unionByName, levels)
-        going_on = grown.filter(F.size("tail") > 0).join(sets.select("items"), "items", "left_semi")
+        kept = sets.select("items")
+        going_on = grown.filter(F.size("tail") > 0).join(F.broadcast(kept) if found <= SENT_WHOLE else kept, "items", "left_semi")
         remainders = cut_lineage(merge(going_on), "remainders")
