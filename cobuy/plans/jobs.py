@@ -219,11 +219,13 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     out = T.scratch_dir(spark, "results")
+    mined = retail.mined(spark, data_dir)
+    itemsets, rules = M.frequent_itemsets(mined), M.association_rules(mined, retail.MIN_CONFIDENCE)
     return RS.write_results(
         {
-            "itemsets": retail.frequent_itemsets(spark, data_dir),
-            "rules": retail.association_rules(spark, data_dir),
-            "insights": retail.insight_feed(spark, data_dir),
+            "itemsets": global_rank(itemsets, itemset_order()),
+            "rules": retail.ranked_rules(rules),
+            "insights": I.insight_feed(itemsets, rules, T.catalog(spark, data_dir), retail.TOP_N),
         },
         out,
         csv_copy=True,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cobuy.plans import retail, segments
+from cobuy.plans import jobs, retail, segments
 
 
 def plan_text(df) -> str:
@@ -51,3 +51,10 @@ def test_counts_read_the_lines_once(spark, sf_small, query):
 def test_checkout_does_not_shuffle_on_items(spark, sf_small):
     text = plan_text(retail.checkout_recommendations(spark, sf_small))
     assert "BroadcastHashJoin [item" in text and "hashpartitioning(item" not in text
+
+
+def test_saved_results_share_one_mining(spark, sf_small, monkeypatch):
+    fits, mine = [], retail.M.mine_itemsets
+    monkeypatch.setattr(retail.M, "mine_itemsets", lambda *a, **k: fits.append(a) or mine(*a, **k))
+    saved = {r["name"]: r["num_rows"] for r in jobs.write_results(spark, sf_small).collect()}
+    assert len(fits) == 1 and set(saved) == {"itemsets", "rules", "insights"} and min(saved.values()) > 0
