@@ -38,6 +38,8 @@ from cobuy.sources.tables import cut_lineage
 HOT_BASKETS = 2000
 # Baskets per position chunk on the distributed path.
 CHUNK = 4096
+# Item sets that are sent to every task, at most.
+BROADCAST_SETS = 100_000
 
 
 def _pattern_label(c):
@@ -62,18 +64,22 @@ def _hot_containment(hot: DataFrame, patterns: DataFrame, chunk: int) -> DataFra
         kind="long",
     )
     elems = patterns.select("pattern_id", F.posexplode("pattern").alias("k", "set"))
-    sets = global_rank(elems.select("set").distinct(), [label("set")], name="set_id")
+    sets = cut_lineage(global_rank(elems.select("set").distinct(), [label("set")], name="set_id"), "sets")
     elems = elems.join(sets, "set")
-    set_items = sets.select("set_id", F.size("set").alias("size"), F.explode("set").alias("item"))
+    by_item = sets.select("set_id", "set", F.col("set")[0].alias("item"))
+    if by_item.count() <= BROADCAST_SETS:
+        by_item = F.broadcast(by_item)
     hits = (
-        pos.select("customer_id", "pos", F.explode("items").alias("item"))
-        .join(set_items, "item")
-        .groupBy("customer_id", "pos", "set_id", "size")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") == F.col("size"))
+        pos.select("customer_id", "pos", "items", F.explode("items").alias("item"))
+        .join(by_item, "item")
+        .filter(F.forall("set", lambda x: F.array_contains("items", x)))
         .select("customer_id", "set_id", "pos")
     )
-    ends = hits.groupBy("customer_id", "set_id").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    chunked = hits.withColumn("c", F.floor((F.col("pos") - 1) / chunk))
+    per_chunk = cut_lineage(
+        chunked.groupBy("customer_id", "set_id", "c").agg(F.min("pos").alias("cmin"), F.max("pos").alias("cmax")), "chunks"
+    )
+    ends = per_chunk.groupBy("customer_id", "set_id").agg(F.min("cmin").alias("first"), F.max("cmax").alias("last"))
     shape = elems.groupBy("pattern_id").agg(
         F.count(F.lit(1)).alias("m"),
         F.max(F.when(F.col("k") == 0, F.col("set_id"))).alias("s1"),
@@ -97,7 +103,6 @@ def _hot_containment(hot: DataFrame, patterns: DataFrame, chunk: int) -> DataFra
         .filter(F.col("a") < F.col("b"))
         .select("pattern_id", "customer_id", "s2", "a", "b", F.floor((F.col("a") - 1) / chunk).alias("ca"))
     )
-    chunked = hits.withColumn("c", F.floor((F.col("pos") - 1) / chunk))
     within = (
         three_q.join(
             chunked.select("customer_id", F.col("set_id").alias("s2"), F.col("c").alias("ca"), "pos"),
@@ -107,9 +112,8 @@ def _hot_containment(hot: DataFrame, patterns: DataFrame, chunk: int) -> DataFra
         .groupBy("pattern_id", "customer_id")
         .agg(F.min("pos").alias("w"))
     )
-    per_chunk = chunked.groupBy("customer_id", F.col("set_id").alias("s2"), "c").agg(F.min("pos").alias("cmin"))
     marks = per_chunk.select(
-        "customer_id", "s2", F.col("c").cast("double").alias("key"), F.col("cmin").alias("val"),
+        "customer_id", F.col("set_id").alias("s2"), F.col("c").cast("double").alias("key"), F.col("cmin").alias("val"),
         F.lit(None).cast("long").alias("pattern_id"), F.lit(None).cast("long").alias("b"),
     ).unionByName(
         three_q.select(
@@ -194,6 +198,9 @@ def next_purchases(baskets: DataFrame, patterns: DataFrame, top_n: int = 3) -> D
     A step applies if the last basket holds the first item but not the second.
     Per customer, the best step for each product counts, in order of lift,
     confidence and names, and the first ``top_n`` products are returned.
+
+    Each item's steps go to every task as one sorted array. No more than the first
+    ``top_n`` that apply can count, so an item adds at most that many rows.
     """
     order = [F.col("lift").desc(), F.col("confidence").desc(), F.col("bought").asc(), F.col("product_name").asc()]
     single = patterns.filter(F.col("num_items") == 1).select(F.col("pattern")[0][0].alias("item"), "freq", "support")
@@ -207,12 +214,17 @@ def next_purchases(baskets: DataFrame, patterns: DataFrame, top_n: int = 3) -> D
         .withColumn("lift", F.col("confidence") / F.col("share"))
         .select("bought", "product_name", "confidence", "lift")
     )
+    ranked = global_rank(steps, order, name="step")
+    by_item = ranked.groupBy("bought").agg(F.array_sort(F.collect_list(F.struct("step", "product_name", "confidence", "lift"))).alias("steps"))
     last = baskets.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max_by("items", F.struct("timestamp", "transaction_id")).alias("items"))
+    lacking = F.filter("steps", lambda x: ~F.array_contains("items", x["product_name"]))
     applies = (
         last.select("customer_id", "items", F.explode("items").alias("bought"))
-        .join(steps, "bought")
-        .filter(~F.array_contains("items", F.col("product_name")))
-        .drop("items")
+        .join(F.broadcast(by_item), "bought")
+        .select("customer_id", "bought", F.explode(F.slice(lacking, 1, top_n)).alias("s"))
+        .select("customer_id", "s.product_name", F.struct("s.step", "bought", "s.confidence", "s.lift").alias("s"))
+    )
+    best = applies.groupBy("customer_id", "product_name").agg(F.min("s").alias("s"))
+    return top_k_per_group(best, ["customer_id"], [F.col("s.step")], top_n).select(
+        "customer_id", "rank", "product_name", "s.bought", "s.confidence", "s.lift"
     )
-    best = top_k_per_group(applies, ["customer_id", "product_name"], order, 1).drop("rank")
-    return top_k_per_group(best, ["customer_id"], order, top_n).select("customer_id", "rank", "product_name", "bought", "confidence", "lift")

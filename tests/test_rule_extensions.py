@@ -176,3 +176,16 @@ def test_significant_rules_equal_plain_selection(baskets):
     got = significance.significant_rules(mined, 0.2, false_share=0.3).collect()
     assert {(tuple(r.antecedent), r.consequent) for r in got} == {t[1:] for t in tested[:last]}
     assert all(r.p_value == pytest.approx(dict((t[1:], t[0]) for t in tested)[tuple(r.antecedent), r.consequent]) for r in got)
+
+
+def test_next_purchases_leave_customers_in_place(spark, baskets):
+    """Joined by item, all customers who bought a popular one would meet in one task."""
+    patterns = sequences.purchase_sequences(baskets, 0.2, max_items=2)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = sequences.next_purchases(baskets, patterns)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
