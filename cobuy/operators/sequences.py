@@ -167,9 +167,14 @@ def purchase_sequences(
     regular = b.join(hot_ids, "customer_id", "left_anti") if h else b
     c_reg = c - h
     min_count = max(t - h, 1)
-    seqs = customer_sequences(regular)
+    # PrefixSpan reads the sequences several times, so they are dealt out once.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    seqs = customer_sequences(regular).repartition(tasks)
     spans = PrefixSpan(
-        minSupport=(min_count - 0.5) / c_reg, maxPatternLength=max_items, sequenceCol="sequence"
+        minSupport=(min_count - 0.5) / c_reg,
+        maxPatternLength=max_items,
+        maxLocalProjDBSize=1,  # count where the sequences are; else one task gathers all that hold a popular item
+        sequenceCol="sequence",
     ).findFrequentSequentialPatterns(seqs)
     cand = spans.select(F.transform("sequence", lambda s: F.array_sort(s)).alias("pattern"), F.col("freq").cast("long"))
     cand = cand.filter(F.aggregate("pattern", F.lit(0), lambda acc, s: acc + F.size(s)) <= max_items)

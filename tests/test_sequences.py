@@ -67,3 +67,10 @@ def test_matches_brute_force(spark, hot, chunk):
     df = spark.createDataFrame(rows, "customer_id string, timestamp timestamp_ntz, transaction_id string, items array<string>")
     got = {tuple(tuple(s) for s in r["pattern"]): r["freq"] for r in purchase_sequences(df, 0.3, 3, hot, chunk).collect()}
     assert got == brute(rows, 0.3)
+
+
+def test_no_task_gathers_the_sequences_of_an_item(spark):
+    df = spark.createDataFrame(make(3), "customer_id string, timestamp timestamp_ntz, transaction_id string, items array<string>")
+    found = purchase_sequences(df, 0.3)
+    assert "ShuffledRDD" not in found._jdf.queryExecution().toRdd().toDebugString()
+    assert found.count() == len(brute(make(3), 0.3))
