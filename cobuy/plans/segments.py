@@ -58,18 +58,25 @@ def rules_by_weekday(
 
 
 def purchase_sequences_by_month(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:
-    """Frequent purchase sequences of each calendar month, over the customers who bought in it."""
+    """Frequent purchase sequences of each calendar month, over the customers who bought in it.
+
+    Baskets are saved in one folder per month, as mining a month reads them several times.
+    """
     b = retail.till_baskets(spark, data_dir, keep=("timestamp", "customer_id")).filter(F.col("customer_id").isNotNull())
-    b = T.cut_lineage(b.withColumn("month", F.date_format("timestamp", "yyyy-MM")), "baskets")
-    months = sorted(r["month"] for r in b.select("month").distinct().collect())
+    folder = T.scratch_dir(spark, "month-baskets")
+    dated = b.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
+    dated.write.partitionBy("month").parquet(folder)
+    saved = spark.read.schema(dated.schema).parquet(folder)
+    months = sorted(r["month"] for r in saved.select("month").distinct().collect())
 
     def mine(month: str) -> DataFrame:
-        return purchase_sequences(b.filter(F.col("month") == month), min_support).select(F.lit(month).alias("month"), "*")
+        own = spark.read.schema(b.schema).parquet(f"{folder}/month={month}")
+        return purchase_sequences(own, min_support).select(F.lit(month).alias("month"), "*")
 
     with ThreadPoolExecutor(4) as pool:
         found = list(pool.map(mine, months))
     if not found:
-        return purchase_sequences(b, min_support).select(F.lit("").alias("month"), "*")
+        return purchase_sequences(saved, min_support).select(F.lit("").alias("month"), "*")
     return reduce(DataFrame.unionByName, found)
 
 

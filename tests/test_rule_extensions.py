@@ -152,6 +152,19 @@ def test_monthly_sequences_are_those_of_each_month(spark, sf_small):
     assert got.select("month").distinct().count() == 12
 
 
+def test_mining_a_month_reads_its_own_baskets_alone(spark, sf_small, monkeypatch):
+    read = []
+
+    def mine(baskets, min_support):
+        read.append({path.split("/month=")[1].split("/")[0] for path in baskets.inputFiles()})
+        return baskets.select("items")
+
+    monkeypatch.setattr(segments, "purchase_sequences", mine)
+    got = segments.purchase_sequences_by_month(spark, sf_small)
+    assert sorted(map(sorted, read)) == [[f"2025-{m:02d}"] for m in range(1, 13)]
+    assert got.count() == retail.till_baskets(spark, sf_small, keep=("customer_id",)).filter("customer_id IS NOT NULL").count()
+
+
 def test_chances_equal_exact_sums():
     draw = random.Random(1)
     for _ in range(500):
